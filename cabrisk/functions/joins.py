@@ -1,0 +1,21 @@
+"""Join helpers whose broadcast decisions are backed by a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows.  Lookup-sized
+# tables (locations, zones, zone-hour grid, one row per file) sit far below it.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it.
+
+    The count runs one small job over the dimension.  Beyond ``max_rows`` the
+    frame is returned unmarked, and Spark plans a shuffle join instead (AQE may
+    still switch to a broadcast at runtime under its own byte threshold).
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
