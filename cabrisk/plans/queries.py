@@ -314,3 +314,25 @@ def stored_driver_report(spark, tables_dir) -> DataFrame:
 def stored_vs_current_cell_risk(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     return drivers.stored_vs_current_cell_risk(t.valid_operations, t.metrics)
+
+
+# -- files and table sets -----------------------------------------------------
+
+
+def nightly_refresh(spark, tables_dir) -> DataFrame:
+    """Rebuild every table into a fresh folder under the shared checkpoint folder."""
+    from cabrisk.plans.refresh import nightly_refresh as refresh
+    from cabrisk.session import run_dir
+
+    return refresh(spark, tables_dir, run_dir(spark, "nightly_refresh"))
+
+
+def clean_trips_csv_roundtrip(spark, tables_dir) -> DataFrame:
+    """Clean trips written as CSV with a header, then read back with their own schema."""
+    from cabrisk.session import run_dir
+    from cabrisk.sources.sinks import read_clean_csv, write_clean_csv
+
+    clean = _t(spark, tables_dir).clean
+    path = f"{run_dir(spark, 'clean_trips_csv')}/clean_trips"
+    write_clean_csv(clean, path)
+    return read_clean_csv(spark, path, clean.schema)
