@@ -60,23 +60,52 @@ def _flags(rules: CleaningRules) -> str:
     coalesce(tpep_pickup_datetime > TIMESTAMP '{as_of}', false) AS future_pickup"""
 
 
-def cleaning_ctes(rules: CleaningRules = config.DEFAULT_RULES) -> str:
-    """CTEs raw, complete, med, imputed, deduped (with copies), flagged and clean."""
-    return f"""WITH {_RAW},
-complete AS (SELECT * FROM raw WHERE {_KEY_PRESENT}),
-med AS (SELECT median(passenger_count) AS pc, median(trip_distance) AS td,
-               count(*) FILTER (WHERE passenger_count IS NULL) AS pc_null,
-               count(*) FILTER (WHERE trip_distance IS NULL) AS td_null FROM complete),
-imputed AS (SELECT * REPLACE (coalesce(passenger_count, (SELECT pc FROM med)) AS passenger_count,
-                              coalesce(trip_distance, (SELECT td FROM med)) AS trip_distance) FROM complete),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY src_row) AS rn,
-                  count(*) OVER (PARTITION BY {_KEY}) AS copies FROM imputed),
-deduped AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
-flagged AS (SELECT *, {_flags(rules)} FROM deduped),
-flagged2 AS (SELECT *, (bad_location OR bad_distance OR bad_fare OR bad_passengers OR bad_duration OR future_pickup)
-                       AS removed FROM flagged),
-clean AS (
-  SELECT src_row,
+_TEXT_INTS = ("VendorID", "passenger_count", "RatecodeID", "PULocationID", "DOLocationID")
+_TEXT_DOUBLES = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
+_TEXT_TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+def _present(c: str) -> str:
+    return f"CASE WHEN trim({c}) = '' OR lower(trim({c})) = 'n/a' THEN NULL ELSE trim({c}) END"
+
+
+_DECIMAL_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+_TIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+
+
+def _text_double(c: str) -> str:
+    p = _present(c)
+    return f"CASE WHEN regexp_full_match({p}, '{_DECIMAL_RE}') THEN TRY_CAST({p} AS DOUBLE) END"
+
+
+def _text_int(c: str) -> str:
+    p = _present(c)
+    d = f"(CASE WHEN regexp_full_match({p}, '{_DECIMAL_RE}') THEN TRY_CAST({p} AS DECIMAL(38,10)) END)"
+    return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END"
+
+
+def _text_time(c: str) -> str:
+    p = _present(c)
+    return f"CASE WHEN regexp_full_match({p}, '{_TIME_RE}') THEN TRY_CAST(replace({p}, 'T', ' ') AS TIMESTAMP) END"
+
+
+_TEXT_RAW = (
+    "raw AS (SELECT src_row, "
+    + ", ".join(
+        [f"{_text_int(c)} AS {c}" for c in _TEXT_INTS]
+        + [f"{_text_double(c)} AS {c}" for c in _TEXT_DOUBLES]
+        + [f"{_text_time(c)} AS {c}" for c in _TEXT_TIMES]
+        + [f"{_present(c)} AS {c}" for c in ("store_and_fwd_flag", "payment_type")]
+        + [
+            f"coalesce(CAST({_text_time(c)} AS VARCHAR), {_present(c)}) AS {k}"
+            for c, k in zip(_TEXT_TIMES, ("pickup_key", "dropoff_key"))
+        ]
+    )
+    + " FROM trip_feed_text)"
+)
+_TEXT_KEY = "pickup_key, dropoff_key, PULocationID, DOLocationID, fare_amount"
+
+_TYPED_CLEAN = """src_row,
     CAST(trunc(VendorID) AS INTEGER) AS VendorID,
     date_trunc('second', tpep_pickup_datetime) AS tpep_pickup_datetime,
     date_trunc('second', tpep_dropoff_datetime) AS tpep_dropoff_datetime,
@@ -95,7 +124,47 @@ clean AS (
     improvement_surcharge,
     round_even(total_amount * 100, 0) / 100 AS total_amount,
     congestion_surcharge,
-    Airport_fee
+    Airport_fee"""
+
+_TEXT_CLEAN = """src_row,
+    VendorID,
+    date_trunc('second', tpep_pickup_datetime) AS tpep_pickup_datetime,
+    date_trunc('second', tpep_dropoff_datetime) AS tpep_dropoff_datetime,
+    CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+    round_even(trip_distance * 100, 0) / 100 AS trip_distance,
+    RatecodeID,
+    store_and_fwd_flag,
+    PULocationID,
+    DOLocationID,
+    upper(payment_type) AS payment_type,
+    round_even(fare_amount * 100, 0) / 100 AS fare_amount,
+    round_even(tip_amount * 100, 0) / 100 AS tip_amount,
+    round_even(total_amount * 100, 0) / 100 AS total_amount"""
+
+
+def cleaning_ctes(rules: CleaningRules = config.DEFAULT_RULES, text: bool = False) -> str:
+    """CTEs raw, complete, med, imputed, deduped (with copies), flagged, clean, counts, reasons and trip.
+
+    With ``text`` the rows come from the text export, parsed value by value; a
+    present but unreadable time still counts as present and keys by its text.
+    """
+    raw, key, clean_cols = (_TEXT_RAW, _TEXT_KEY, _TEXT_CLEAN) if text else (_RAW, _KEY, _TYPED_CLEAN)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in key.split(", "))
+    return f"""WITH {raw},
+complete AS (SELECT * FROM raw WHERE {present}),
+med AS (SELECT median(passenger_count) AS pc, median(trip_distance) AS td,
+               count(*) FILTER (WHERE passenger_count IS NULL) AS pc_null,
+               count(*) FILTER (WHERE trip_distance IS NULL) AS td_null FROM complete),
+imputed AS (SELECT * REPLACE (coalesce(CAST(passenger_count AS DOUBLE), (SELECT pc FROM med)) AS passenger_count,
+                              coalesce(trip_distance, (SELECT td FROM med)) AS trip_distance) FROM complete),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY src_row) AS rn,
+                  count(*) OVER (PARTITION BY {key}) AS copies FROM imputed),
+deduped AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
+flagged AS (SELECT *, {_flags(rules)} FROM deduped),
+flagged2 AS (SELECT *, (bad_location OR bad_distance OR bad_fare OR bad_passengers OR bad_duration OR future_pickup)
+                       AS removed FROM flagged),
+clean AS (
+  SELECT {clean_cols}
   FROM flagged2 WHERE NOT removed),
 counts AS (
   SELECT (SELECT count(*) FROM raw) AS initial_count,
@@ -485,6 +554,31 @@ SELECT initial_count, final_count, initial_count - final_count AS excluded,
 FROM counts"""
 )
 
+_T = cleaning_ctes(text=True)
+
+CLEAN_TRIPS_FROM_TEXT_SQL = _T + "\nSELECT * FROM clean"
+
+LOAD_REJECTS_SQL = _T + """,
+rejected AS (
+  SELECT src_row,
+         CASE WHEN VendorID IS NULL THEN 'vendor' WHEN PULocationID IS NULL THEN 'pickup_location'
+              WHEN DOLocationID IS NULL THEN 'dropoff_location' WHEN tpep_pickup_datetime IS NULL THEN 'pickup_time'
+              ELSE 'dropoff_time' END AS cause
+  FROM clean
+  WHERE VendorID IS NULL OR PULocationID IS NULL OR DOLocationID IS NULL
+     OR tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL)
+SELECT src_row, cause, (SELECT count(*) FROM rejected) AS rejected_total FROM rejected ORDER BY src_row LIMIT 5"""
+
+UNPARSABLE_TIMESTAMPS_SQL = "\nUNION ALL\n".join(
+    f"SELECT src_row, '{c}' AS field, {c} AS raw_value FROM trip_feed_text "
+    f"WHERE ({_present(c)}) IS NOT NULL AND ({_text_time(c)}) IS NULL"
+    for c in _TEXT_TIMES
+)
+
+TEXT_FEED_ZONE_HOURLY_METRICS_SQL = _T + _GRID_CTES + """
+SELECT zone_id, hour, zone_name, trip_count, exposure_index, avg_trip_duration, congestion_index, revenue_volatility,
+       risk_score FROM metrics"""
+
 # Name of each job -> its reference statement.
 REFERENCE_SQL = {
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -533,4 +627,8 @@ REFERENCE_SQL = {
     "stored_vs_current_cell_risk": STORED_VS_CURRENT_CELL_RISK_SQL,
     "rule_hits_by_pickup_zone": RULE_HITS_BY_PICKUP_ZONE_SQL,
     "what_if_cleaning_bounds": WHAT_IF_CLEANING_BOUNDS_SQL,
+    "clean_trips_from_text": CLEAN_TRIPS_FROM_TEXT_SQL,
+    "load_rejects": LOAD_REJECTS_SQL,
+    "unparsable_timestamps": UNPARSABLE_TIMESTAMPS_SQL,
+    "text_feed_zone_hourly_metrics": TEXT_FEED_ZONE_HOURLY_METRICS_SQL,
 }

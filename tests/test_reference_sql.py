@@ -27,6 +27,10 @@ def test_matches_reference_sql(spark, tables, name):
         "stored_history_driver_scores",
         "constraint_violations",
         "field_statistics",
+        "clean_trips_from_text",
+        "load_rejects",
+        "unparsable_timestamps",
+        "text_feed_zone_hourly_metrics",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name):
