@@ -33,27 +33,28 @@ def to_units(c: Column, scale: int) -> Column:
 def div_round(num: Column, den: Column, scale: int, mode: str = "half_up") -> Column:
     """``num / den`` rounded to ``scale`` places, exactly.
 
-    ``num`` and ``den`` must hold integers (any integral or scale-0 decimal).
-    ``mode`` is ``"half_up"`` (ties away from zero) or ``"half_even"``.
-    A zero or NULL denominator gives NULL.  The result is ``decimal(38, scale)``.
+    ``num`` and ``den`` must hold integers (any integral or scale-0 decimal),
+    with ``den > 0``; a zero or NULL denominator gives NULL.  ``mode`` is
+    ``"half_up"`` (ties upward) or ``"half_even"``.  The quotient is a floor
+    division by ``pmod``, so each input appears only a few times in the plan.
+    The result is ``decimal(38, scale)``.
     """
     if mode not in ("half_up", "half_even"):
         raise ValueError(f"unknown rounding mode {mode!r}")
     n = num.cast(_INT) * F.lit(10**scale).cast(_INT)
     d = den.cast(_INT)
-    negative = (n < 0) != (d < 0)
-    an, ad = F.abs(n), F.abs(d)
-    rem = an % ad
-    quo = ((an - rem) / ad).cast(_INT)
-    twice = rem * F.lit(2)
     if mode == "half_up":
-        bump = twice >= ad
+        # floor((2n + d) / 2d) rounds halves upward.
+        a = n * F.lit(2) + d
+        b = d * F.lit(2)
+        units = (a - F.pmod(a, b)) / b
     else:
-        bump = (twice > ad) | ((twice == ad) & ((quo % F.lit(2)) == F.lit(1)))
-    mag = F.when(bump, quo + F.lit(1)).otherwise(quo).cast(_INT)
-    signed = F.when(negative, -mag).otherwise(mag)
-    value = (signed / F.lit(10**scale)).cast(f"decimal(38,{scale})")
-    return F.when(d == 0, F.lit(None)).otherwise(value)
+        r = F.pmod(n, d)
+        q = ((n - r) / d).cast(_INT)
+        twice = r * F.lit(2)
+        units = q + F.when(twice > d, F.lit(1)).when(twice == d, F.pmod(q, F.lit(2))).otherwise(F.lit(0))
+    value = (units.cast(_INT) / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+    return F.when(d > 0, value)
 
 
 def decimal_half_up(c: Column, scale: int) -> Column:

@@ -19,12 +19,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabrisk import config
 from cabrisk.config import CleaningRules
-from cabrisk.functions.joins import bounded_broadcast
 from cabrisk.functions.parsing import whole_seconds
 from cabrisk.functions.rounding import cents_half_even
 from cabrisk.operators.dimensions import known_location_ids
@@ -80,15 +79,14 @@ def imputation_medians(complete: DataFrame) -> DataFrame:
 def impute_median(complete: DataFrame, medians: DataFrame) -> DataFrame:
     """Step 2: fill NULL passengers and distance from the one-row medians frame.
 
-    Each median enters the plan as a scalar subquery: one small job computes it,
-    and the value is inlined into the projection of the big frame.
+    Both medians enter the plan as one scalar subquery: one small job computes
+    them, and the values are inlined into the projection of the big frame.
     """
-    pc = medians.select("passenger_count").scalar()
-    td = medians.select("trip_distance").scalar()
+    both = medians.select(F.struct("passenger_count", "trip_distance")).scalar()
     return complete.withColumns(
         {
-            "passenger_count": F.coalesce(F.col("passenger_count").cast("double"), pc),
-            "trip_distance": F.coalesce(F.col("trip_distance").cast("double"), td),
+            "passenger_count": F.coalesce(F.col("passenger_count").cast("double"), both["passenger_count"]),
+            "trip_distance": F.coalesce(F.col("trip_distance").cast("double"), both["trip_distance"]),
         }
     )
 
@@ -96,28 +94,23 @@ def impute_median(complete: DataFrame, medians: DataFrame) -> DataFrame:
 def dedup_keep_first(df: DataFrame, key=config.TRIP_KEY, order: str = "src_row") -> DataFrame:
     """Step 3: one row per key, the row with the lowest ``order`` value.
 
-    A grouped ``min`` of a struct led by ``order`` picks that row.  Unlike a
-    ``row_number`` window, the aggregate combines rows map-side, so a key shared
-    by a large share of all rows never lands whole in one task.  ``_copies``
-    keeps how many rows each key had.
+    ``row_number() == 1`` over the key is planned as a group limit in two
+    phases: each map task first keeps only its best row per key, and only those
+    rows are shuffled.  A key shared by a large share of all rows therefore
+    reaches the reducer as one row per map task, never whole.
     """
-    others = [c for c in df.columns if c not in key and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_first")
-    grouped = df.groupBy(*key).agg(first, F.count(F.lit(1)).alias("_copies"))
-    cols = {c: F.col(c) for c in key}
-    cols[order] = F.col(f"_first.{order}")
-    for c in others:
-        cols[c] = F.col(f"_first.{c}")
-    return grouped.select(*[cols[c].alias(c) for c in df.columns], "_copies")
+    first = Window.partitionBy(*key).orderBy(F.col(order))
+    return df.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def rule_flags(df: DataFrame, lookup: DataFrame, rules: CleaningRules = config.DEFAULT_RULES) -> DataFrame:
     """Step 4 flags, one boolean per rule, plus ``removed`` when any is true.
 
-    Location membership is two left joins against the lookup's ids, broadcast
-    after a size check; the range rules are plain expressions.
+    Location membership is two left joins against the lookup's ids; the id set
+    is bounded by the lookup, so Spark's size-checked auto-broadcast plans both
+    as broadcast hash joins.  The range rules are plain expressions.
     """
-    ids = bounded_broadcast(known_location_ids(lookup))
+    ids = known_location_ids(lookup)
     pu = ids.select(F.col("loc_id").alias("_pu_known"))
     do = ids.select(F.col("loc_id").alias("_do_known"))
     df = df.join(pu, df["PULocationID"] == pu["_pu_known"], "left")

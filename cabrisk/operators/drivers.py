@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cabrisk import config
 from cabrisk.functions import labels
-from cabrisk.functions.joins import bounded_broadcast
 from cabrisk.functions.rounding import div_round, to_units
 
 RISK = "decimal(10,4)"
@@ -35,10 +34,8 @@ def seed_driver_operations(
         .groupBy("vendor_id", "pickup_location_id", F.hour("pickup_time").cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("trips_in_period"))
     )
-    locs = bounded_broadcast(
-        locations.where(F.col("zone_id").isNotNull()).select(
-            F.col("loc_id").alias("pickup_location_id"), "zone_id"
-        )
+    locs = locations.where(F.col("zone_id").isNotNull()).select(
+        F.col("loc_id").alias("pickup_location_id"), "zone_id"
     )
     ops = counts.join(locs, "pickup_location_id").join(
         drivers.select("driver_id", "vendor_id", "pickup_location_id"), ["vendor_id", "pickup_location_id"]
@@ -66,10 +63,10 @@ def drivers_without_operations(drivers: DataFrame, ops: DataFrame) -> DataFrame:
 def valid_operations(history: DataFrame, zones: DataFrame) -> DataFrame:
     """Stored operations whose zone exists and whose hour is 0-23, with the zone name.
 
-    The zone table is bounded by the lookup and broadcast after a size check,
-    so the history is never shuffled for this join.
+    The zone table is bounded by the lookup, so Spark's size-checked
+    auto-broadcast keeps the history from being shuffled for this join.
     """
-    z = bounded_broadcast(zones.select("zone_id", "zone_name"))
+    z = zones.select("zone_id", "zone_name")
     ok = history.where(F.col("hour").between(0, config.HOURS_PER_DAY - 1))
     return ok.join(z, "zone_id").select(
         "id", "driver_id", "zone_id", "zone_name", "hour", "trips_in_period", "avg_risk_in_zone"

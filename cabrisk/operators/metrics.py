@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabrisk import config
-from cabrisk.functions.joins import bounded_broadcast
 from cabrisk.functions.rounding import div_round, double_half_up, to_units
 from cabrisk.operators.dimensions import zone_hour_grid
 
@@ -44,10 +43,8 @@ METRIC_COLUMNS = (
 
 def trips_with_zone(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """Trips whose pickup location has a zone, with that zone and the pickup hour."""
-    locs = bounded_broadcast(
-        locations.where(F.col("zone_id").isNotNull()).select(
-            F.col("loc_id").alias("_loc"), "zone_id", F.col("zone_name").alias("_zone_name")
-        )
+    locs = locations.where(F.col("zone_id").isNotNull()).select(
+        F.col("loc_id").alias("_loc"), "zone_id", F.col("zone_name").alias("_zone_name")
     )
     joined = trips.join(locs, trips["pickup_location_id"] == locs["_loc"])
     return joined.select(
@@ -99,58 +96,78 @@ def risk_score(exposure: Column, congestion: Column, volatility: Column, cmax: C
 
     All five inputs have two places; in hundredths the sum is one fraction of
     integers, which :func:`div_round` rounds without intermediate truncation.
+    Pass plain column references: each input appears several times.
     """
     scale, we, wc, wv = _weight_parts()
     e, c, v = to_units(exposure, 2), to_units(congestion, 2), to_units(volatility, 2)
     cm, vm = to_units(cmax, 2), to_units(vmax, 2)
-    num = (
-        F.lit(we) * e * cm * vm
-        + F.lit(100 * scale * wc) * c * vm
-        + F.lit(100 * scale * wv) * v * cm
-    )
+    num = F.lit(we) * e * cm * vm + F.lit(100 * scale * wc) * c * vm + F.lit(100 * scale * wv) * v * cm
     den = F.lit(100 * scale) * cm * vm
     return div_round(num, den, 2).cast(METRIC)
 
 
 def nonempty_cells(zoned: DataFrame) -> DataFrame:
-    """Metrics of every cell with trips (before the 24-hour fill)."""
-    cells = cell_partials(zoned)
+    """Metrics of every cell with trips (before the 24-hour fill).
+
+    Each step is its own projection over named columns, so the plan stays
+    small; the windows run over the cells frame, at most zones x 24 rows.
+    """
     per_zone = Window.partitionBy("zone_id")
     per_hour = Window.partitionBy("hour")
-    # The cells frame holds at most zones x 24 rows, so windows over it are cheap.
     everywhere = Window.partitionBy()
-    vol = population_stddev(
-        F.sum("_fares").over(per_zone), F.sum("_fare_sum").over(per_zone), F.sum("_fare_sq").over(per_zone)
+    cells = cell_partials(zoned).select(
+        "zone_id",
+        "hour",
+        "trip_count",
+        "_minutes",
+        F.max("trip_count").over(per_hour).alias("_hour_max"),
+        F.sum("_fares").over(per_zone).alias("_zone_n"),
+        F.sum("_fare_sum").over(per_zone).alias("_zone_sum"),
+        F.sum("_fare_sq").over(per_zone).alias("_zone_sq"),
     )
     step1 = cells.select(
         "zone_id",
         "hour",
         F.col("trip_count").cast("bigint").alias("trip_count"),
-        div_round(F.col("trip_count") * F.lit(100), F.max("trip_count").over(per_hour), 2)
-        .cast(METRIC)
-        .alias("exposure_index"),
+        div_round(F.col("trip_count") * F.lit(100), F.col("_hour_max"), 2).cast(METRIC).alias("exposure_index"),
         div_round(F.col("_minutes"), F.col("trip_count"), 2).cast(METRIC).alias("avg_trip_duration"),
-        F.coalesce(double_half_up(vol, 2), F.lit(0)).cast(METRIC).alias("revenue_volatility"),
+        population_stddev(F.col("_zone_n"), F.col("_zone_sum"), F.col("_zone_sq")).alias("_vol"),
     )
-    step2 = step1.withColumn(
-        "congestion_index",
+    step2 = step1.select(
+        "zone_id",
+        "hour",
+        "trip_count",
+        "exposure_index",
+        "avg_trip_duration",
+        F.coalesce(double_half_up(F.col("_vol"), 2), F.lit(0)).cast(METRIC).alias("revenue_volatility"),
         F.round(
             F.coalesce(F.col("avg_trip_duration"), _zero()) * F.coalesce(F.col("exposure_index"), _zero()) / F.lit(100),
             2,
-        ).cast(METRIC),
+        )
+        .cast(METRIC)
+        .alias("congestion_index"),
     )
     one = F.lit(1).cast(METRIC)
-    cmax = F.coalesce(F.nullif(F.max("congestion_index").over(everywhere), _zero()), one)
-    vmax = F.coalesce(F.nullif(F.max("revenue_volatility").over(everywhere), _zero()), one)
-    return step2.withColumn(
-        "risk_score",
+    step3 = step2.select(
+        "*",
+        F.coalesce(F.nullif(F.max("congestion_index").over(everywhere), _zero()), one).alias("_cmax"),
+        F.coalesce(F.nullif(F.max("revenue_volatility").over(everywhere), _zero()), one).alias("_vmax"),
+    )
+    return step3.select(
+        "zone_id",
+        "hour",
+        "trip_count",
+        "exposure_index",
+        "avg_trip_duration",
+        "congestion_index",
+        "revenue_volatility",
         risk_score(
             F.coalesce(F.col("exposure_index"), _zero()),
-            F.coalesce(F.col("congestion_index"), _zero()),
-            F.coalesce(F.col("revenue_volatility"), _zero()),
-            cmax,
-            vmax,
-        ),
+            F.col("congestion_index"),
+            F.col("revenue_volatility"),
+            F.col("_cmax"),
+            F.col("_vmax"),
+        ).alias("risk_score"),
     )
 
 

@@ -2,9 +2,9 @@
 
 Every figure here is read from the frames of one :class:`~cabrisk.operators.cleaning.CleaningRun`,
 so removed rows always reconcile with the clean output.  The stage figures come
-from one aggregate over the flagged rows (which carry the number of rows each
-kept trip stood for) plus one count of the raw rows; everything after that is a
-handful of rows.
+from one aggregate over the flagged rows plus two counts (raw rows, rows with a
+full key) that run as scalar subqueries; everything after that is a handful of
+rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabrisk import config
-from cabrisk.functions.joins import bounded_broadcast
 from cabrisk.operators.cleaning import RULE_FLAGS, CleaningRun, duplicate_removals, key_present
 
 # Exclusion reasons of the audit log, in rule order.
@@ -52,15 +51,15 @@ KEY_FIELD_NAMES = {"_pickup_key": "tpep_pickup_datetime", "_dropoff_key": "tpep_
 def audit_counts(run: CleaningRun) -> DataFrame:
     """One row: rows in, after each stage, and hits per rule."""
     initial = run.raw.agg(F.count(F.lit(1))).scalar()
+    complete = run.complete.agg(F.count(F.lit(1))).scalar()
     agg = run.flagged.agg(
-        F.sum("_copies").alias("complete_count"),
         F.count(F.lit(1)).alias("deduped_count"),
         F.count_if(F.col("removed")).alias("outlier_removed"),
         *[F.count_if(F.col(f)).alias(f) for f in RULE_FLAGS],
     )
     out = agg.select(
         initial.cast("bigint").alias("initial_count"),
-        F.coalesce(F.col("complete_count"), F.lit(0)).cast("bigint").alias("complete_count"),
+        complete.cast("bigint").alias("complete_count"),
         F.col("deduped_count").cast("bigint"),
         F.col("outlier_removed").cast("bigint"),
         *[F.col(f).cast("bigint") for f in RULE_FLAGS],
@@ -295,7 +294,7 @@ def rule_hits(run: CleaningRun) -> DataFrame:
 
 def rule_hits_by_pickup_zone(run: CleaningRun, locations: DataFrame) -> DataFrame:
     """Rule hits per pickup zone (NULL for locations without a zone) and rule."""
-    locs = bounded_broadcast(locations.select(F.col("loc_id").alias("_loc"), "zone_id", F.col("zone_name").alias("_zn")))
+    locs = locations.select(F.col("loc_id").alias("_loc"), "zone_id", F.col("zone_name").alias("_zn"))
     flagged = run.flagged.where(F.col("removed")).select("PULocationID", *RULE_FLAGS)
     hits = flagged.select(
         "PULocationID",
@@ -407,7 +406,7 @@ def constraint_violations(history: DataFrame, accounts: DataFrame, zones: DataFr
         .select(F.lit("unknown_driver").alias("check_name"), "violations")
     )
     unknown_zone = (
-        history.join(bounded_broadcast(zones.select("zone_id")), "zone_id", "left_anti")
+        history.join(zones.select("zone_id"), "zone_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("violations"))
         .select(F.lit("unknown_zone").alias("check_name"), "violations")
     )

@@ -15,6 +15,10 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Joins broadcast a side only when its estimated (or, under AQE, measured)
+        # size is below this bound; larger sides fall back to a shuffle join.
+        "spark.sql.autoBroadcastJoinThreshold": "32MB",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabrisk.functions.joins import bounded_broadcast
 
 
 def with_file_position(scan: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def row_ordinal(scan: DataFrame, name: str = "ordinal") -> DataFrame:
     offsets = per_file.select(
         "_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).cast("bigint").alias("_offset")
     )
-    out = rows.join(bounded_broadcast(offsets), "_file")
+    out = rows.join(offsets, "_file")
     return out.withColumn(name, (F.col("_offset") + F.col("_row_index")).cast("bigint")).drop(
         "_file", "_row_index", "_offset"
     )
