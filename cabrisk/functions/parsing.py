@@ -28,23 +28,35 @@ def present_text(c: Column) -> Column:
     return F.when((t == "") | (F.lower(t) == "n/a"), F.lit(None).cast("string")).otherwise(t)
 
 
+def double_from_present(t: Column) -> Column:
+    """A plain decimal as DOUBLE, from text already trimmed by :func:`present_text`."""
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def int_from_present(t: Column) -> Column:
+    """An integral decimal (``2`` or ``2.0``) as INT, from trimmed text; fractions and overflow NULL."""
+    num = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)"))
+    return F.when(num == F.floor(num), num.try_cast("int"))
+
+
+def timestamp_from_present(t: Column) -> Column:
+    """A wall-clock time as TIMESTAMP_NTZ, from trimmed text; unreadable or impossible values NULL."""
+    return F.when(t.rlike(TIME_PATTERN), F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
+
+
 def parse_double(c: Column) -> Column:
     """A plain decimal as DOUBLE; anything else NULL."""
-    t = present_text(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return double_from_present(present_text(c))
 
 
 def parse_int(c: Column) -> Column:
     """An integral decimal (``2`` or ``2.0``) as INT; fractions and overflow NULL."""
-    t = present_text(c)
-    num = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)"))
-    return F.when(num == F.floor(num), num.try_cast("int"))
+    return int_from_present(present_text(c))
 
 
 def parse_timestamp(c: Column) -> Column:
     """A wall-clock time as TIMESTAMP_NTZ; unreadable or impossible values NULL."""
-    t = present_text(c)
-    return F.when(t.rlike(TIME_PATTERN), F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
+    return timestamp_from_present(present_text(c))
 
 
 def unreadable(raw: Column, parsed: Column) -> Column:

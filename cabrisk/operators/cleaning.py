@@ -177,7 +177,10 @@ def clean(
     complete = drop_missing_critical(raw, key)
     medians = imputation_medians(complete)
     imputed = impute_median(complete, medians)
-    deduped = dedup_keep_first(imputed, key)
+    # The fill is a per-row constant outside the key, so filling the kept rows
+    # equals keeping the first of the filled rows; filling after the shuffle lets
+    # the median job run beside the big scan instead of in front of it.
+    deduped = impute_median(dedup_keep_first(complete, key), medians)
     flagged = rule_flags(deduped, lookup, rules)
     survivors = flagged.where(~F.col("removed"))
     cleaned = normalize(survivors, output_columns)

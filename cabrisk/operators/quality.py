@@ -325,7 +325,7 @@ def issue_samples(run: CleaningRun, n: int = 3) -> DataFrame:
         F.lit(None).cast("string").alias("value"),
     )
     dups = (
-        duplicate_removals(run.imputed, run.key)
+        duplicate_removals(run.complete, run.key)
         .orderBy("src_row")
         .limit(n)
         .select(

@@ -101,7 +101,7 @@ def approx_distinct_trip_keys(spark, tables_dir) -> DataFrame:
 
 def duplicate_trip_removals(spark, tables_dir) -> DataFrame:
     run = _t(spark, tables_dir).cleaning
-    return cleaning.duplicate_removals(run.imputed, run.key).select(
+    return cleaning.duplicate_removals(run.complete, run.key).select(
         F.col("src_row").cast("bigint"), F.col("kept_src_row").cast("bigint")
     )
 
