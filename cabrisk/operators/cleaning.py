@@ -198,19 +198,42 @@ def clean(
     )
 
 
-def duplicate_removals(imputed: DataFrame, key=config.TRIP_KEY) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
+    """Each row of ``df`` repeated ``times`` times, without building a large array.
+
+    A row asking for many copies is first split into chunk rows, those are
+    spread over tasks by a shuffle, and each chunk row then expands to at most
+    ``chunk`` rows.  No task produces an unbounded run of copies from one row.
+    """
+    cols = [c for c in df.columns if c != times]
+    n = F.col(times).cast("long")
+    chunks = df.where(n > 0).select(
+        *cols,
+        n.alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast("long"), ((n - F.lit(1)) / F.lit(chunk)).cast("long"))).alias("_chunk"),
+    )
+    spread = chunks.repartition(*[F.col(c) for c in cols[:1]], F.col("_chunk"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(chunk)).cast("int")
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size)).alias("_one")).drop("_one")
+
+
+def duplicate_removals(complete: DataFrame, key=config.TRIP_KEY) -> DataFrame:
     """Every row step 3 removes, with the ``src_row`` of the row kept for its key.
 
-    Identical re-deliveries collapse first by (key, src_row) with a count, so
-    copies cost one row.  The kept row per key is a grouped ``min``, joined back
-    on the key; a key holding a large share of rows is split by AQE's skew join.
-    A re-delivered copy of the kept row itself is listed with its own src_row.
+    The kept ``src_row`` per key is a partially aggregated ``min``, joined back on
+    the key (AQE splits the partitions of a key that holds a large share of
+    rows).  Rows with another ``src_row`` are removals as they are.  Further
+    copies of the kept row itself are identical, so they are counted (again with
+    map-side combining) and all but one are emitted by :func:`repeat_rows`.
     """
-    groups = imputed.groupBy(*key, "src_row").agg(F.count(F.lit(1)).alias("_n"))
-    kept = imputed.groupBy(*key).agg(F.min("src_row").alias("kept_src_row"))
-    tagged = groups.join(kept, list(key))
-    extra = F.col("_n") - F.when(F.col("src_row") == F.col("kept_src_row"), 1).otherwise(0)
-    out = tagged.where(extra > 0).select(
-        "src_row", "kept_src_row", *key, F.explode(F.array_repeat(F.lit(1), extra.cast("int"))).alias("_one")
+    rows = complete.select(*key, "src_row")
+    kept = rows.groupBy(*key).agg(F.min("src_row").alias("kept_src_row"))
+    tagged = rows.join(kept, list(key))
+    others = tagged.where(F.col("src_row") != F.col("kept_src_row")).select("src_row", "kept_src_row")
+    copies = (
+        tagged.where(F.col("src_row") == F.col("kept_src_row"))
+        .groupBy("src_row")
+        .agg((F.count(F.lit(1)) - F.lit(1)).alias("_extra"))
+        .select("src_row", F.col("src_row").alias("kept_src_row"), "_extra")
     )
-    return out.drop("_one")
+    return others.unionByName(repeat_rows(copies, "_extra"))

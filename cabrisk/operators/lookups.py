@@ -107,4 +107,6 @@ def driver_summary(accounts: DataFrame, history: DataFrame, head: int = 10, tail
 
 def accounts_without_history(accounts: DataFrame, history: DataFrame) -> DataFrame:
     """Accounts whose id appears as no driver in the stored history."""
-    return accounts.join(history.select(F.col("driver_id").alias("user_id")), "user_id", "left_anti")
+    # Distinct ids first: a driver with a large share of the history collapses map-side.
+    ids = history.select(F.col("driver_id").alias("user_id")).distinct()
+    return accounts.join(ids, "user_id", "left_anti")

@@ -324,17 +324,20 @@ def issue_samples(run: CleaningRun, n: int = 3) -> DataFrame:
         F.lit("Missing critical field").alias("reason"),
         F.lit(None).cast("string").alias("value"),
     )
-    dups = (
-        duplicate_removals(run.complete, run.key)
-        .orderBy("src_row")
-        .limit(n)
-        .select(
-            F.lit("duplicates").alias("stage"),
-            F.col("src_row").cast("bigint").alias("row_ref"),
-            F.lit("All fields").alias("field"),
-            F.lit("Exact duplicate found").alias("reason"),
-            F.col(run.key[0]).cast("string").alias("value"),
-        )
+    first_dups = duplicate_removals(run.complete, run.key).orderBy("src_row").limit(n)
+    # The pickup time of those few rows: a semi join against at most n ids.
+    ids = first_dups.select("src_row").distinct()
+    pickups = (
+        run.complete.join(ids, "src_row", "left_semi")
+        .select("src_row", F.col(run.key[0]).cast("string").alias("value"))
+        .distinct()
+    )
+    dups = first_dups.join(pickups, "src_row", "left").select(
+        F.lit("duplicates").alias("stage"),
+        F.col("src_row").cast("bigint").alias("row_ref"),
+        F.lit("All fields").alias("field"),
+        F.lit("Exact duplicate found").alias("reason"),
+        "value",
     )
     duration = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
     values = {
