@@ -28,10 +28,17 @@ def table_path(tables_dir: str, name: str) -> str:
 class TripRiskTables:
     """Inputs and derived frames for one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, rules: CleaningRules = config.DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        rules: CleaningRules = config.DEFAULT_RULES,
+        distributed_medians: bool = False,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.rules = rules
+        self.distributed_medians = distributed_medians
 
     # -- raw inputs -------------------------------------------------------
     @cached_property
@@ -66,7 +73,7 @@ class TripRiskTables:
     # -- cleaning ---------------------------------------------------------
     @cached_property
     def cleaning(self) -> cleaning.CleaningRun:
-        return cleaning.clean(self.raw_trips, self.lookup, self.rules)
+        return cleaning.clean(self.raw_trips, self.lookup, self.rules, distributed_medians=self.distributed_medians)
 
     @cached_property
     def parsed_text(self) -> DataFrame:
@@ -80,6 +87,7 @@ class TripRiskTables:
             self.rules,
             key=text_feed.TEXT_TRIP_KEY,
             output_columns=text_feed.FEED_COLUMNS,
+            distributed_medians=self.distributed_medians,
         )
 
     @property
