@@ -217,3 +217,37 @@ def test_row_ordinal_follows_file_names(spark, scratch_dir):
         pq.write_table(pa.table({"src_row": pa.array(ids, pa.int64())}), f"{scratch_dir}/{name}.parquet")
     out = row_ordinal(spark.read.parquet(scratch_dir)).orderBy("ordinal").collect()
     assert [(r.ordinal, r.src_row) for r in out] == [(0, 5), (1, 6), (2, 7), (3, 10), (4, 11), (5, 1)]
+
+
+def test_row_ordinal_for_csv_splits(spark, scratch_dir):
+    """Several CSV files, each cut into several splits, still number in file order."""
+    import csv
+
+    expected = []
+    for name, start, n in (("b", 1000, 1500), ("a", 0, 2000), ("c", 5000, 700)):
+        with open(f"{scratch_dir}/{name}.csv", "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(["src_row", "note"])
+            for i in range(start, start + n):
+                w.writerow([i, "x" * (i % 13)])
+    for name, start, n in (("a", 0, 2000), ("b", 1000, 1500), ("c", 5000, 700)):
+        expected += list(range(start, start + n))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        scan = spark.read.option("header", True).schema("src_row long, note string").csv(scratch_dir)
+        assert scan.rdd.getNumPartitions() > 3
+        out = row_ordinal(scan).orderBy("ordinal").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.ordinal for r in out] == list(range(len(expected)))
+    assert [r.src_row for r in out] == expected
+
+
+def test_row_ordinal_job_follows_stored_order(spark, tables):
+    from cabrisk.plans import queries
+
+    stored = pq.read_table(f"{tables}/trip_feed_text.parquet", columns=["src_row"])["src_row"].to_pylist()
+    out = queries.row_ordinal(spark, tables).orderBy("ordinal").collect()
+    assert [r.ordinal for r in out] == list(range(len(stored)))
+    assert [r.src_row for r in out] == stored
