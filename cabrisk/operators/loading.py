@@ -19,7 +19,8 @@ REQUIRED = (
 )
 
 
-def loadable(df: DataFrame | None = None) -> Column:
+def loadable() -> Column:
+    """True where every column the trip table requires is present."""
     cond = F.lit(True)
     for _, c in REQUIRED:
         cond = cond & F.col(c).isNotNull()

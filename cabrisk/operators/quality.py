@@ -9,7 +9,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabrisk import config
@@ -431,7 +431,7 @@ def constraint_violations(history: DataFrame, accounts: DataFrame, zones: DataFr
     return out.select("check_name", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def audit_document(run: CleaningRun, counts: DataFrame, samples: DataFrame, stats: DataFrame, run_time: str) -> DataFrame:
+def audit_document(counts: DataFrame, samples: DataFrame, stats: DataFrame, run_time: str) -> DataFrame:
     """The run's single nested audit document as one row: ``run_time`` and ``document`` (JSON).
 
     Issue samples and field statistics are a few dozen rows, gathered with

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrisk import config
-from cabrisk.operators import cleaning, dimensions, drivers, loading, lookups, metrics, quality, text_feed
+from cabrisk.operators import cleaning, drivers, loading, lookups, metrics, quality, text_feed
 from cabrisk.plans.inputs import TripRiskTables, table_path
 from cabrisk.sources.ordinal import row_ordinal as _row_ordinal
 
@@ -140,7 +140,7 @@ def audit_document(spark, tables_dir) -> DataFrame:
     run = t.cleaning
     counts = quality.audit_counts(run)
     return quality.audit_document(
-        run, counts, quality.issue_samples(run), quality.field_statistics(run.clean), t.rules.as_of.isoformat()
+        counts, quality.issue_samples(run), quality.field_statistics(run.clean), t.rules.as_of.isoformat()
     )
 
 

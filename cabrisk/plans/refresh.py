@@ -64,11 +64,10 @@ def nightly_refresh(
     derived = store.write(run_id, "drivers", dimensions.driver_dimension(trip))
     store.write(run_id, "driver_operations", drivers.seed_driver_operations(trip, locations, grid, derived))
 
-    counts_row = quality.audit_counts(_stored_run(run, flagged, clean))
+    stored = _stored_run(run, flagged, clean)
     doc = quality.audit_document(
-        run,
-        counts_row,
-        quality.issue_samples(_stored_run(run, flagged, clean)),
+        quality.audit_counts(stored),
+        quality.issue_samples(stored),
         quality.field_statistics(clean),
         refreshed_at.isoformat(),
     )
