@@ -20,26 +20,24 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 COMMITS = "_commits"
 
 
+# Text values keep their padding: the CSV writer and reader trim it by default.
+_CSV_OPTIONS = {
+    "header": True,
+    "timestampNTZFormat": TIME_FORMAT,
+    "timestampFormat": TIME_FORMAT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_clean_csv(df: DataFrame, path: str) -> None:
     """Clean trips as CSV with a header, no index column, times without fractions."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampNTZFormat", TIME_FORMAT)
-        .option("timestampFormat", TIME_FORMAT)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read clean-trip CSV back with the schema it was written from."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampNTZFormat", TIME_FORMAT)
-        .option("timestampFormat", TIME_FORMAT)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
 
 
 def write_audit_json(document: DataFrame, path: str) -> None:
@@ -74,20 +72,21 @@ class TableSet:
 
     def commit(self, run_id: str, counts: dict[str, int], refreshed_at: datetime) -> DataFrame:
         """Record the run as complete; until this row exists no reader sees the run."""
-        rows = [(run_id, refreshed_at, name, int(n)) for name, n in counts.items()]
-        schema = "run_id string, refreshed_at timestamp, table_name string, row_count bigint"
+        committed_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        rows = [(run_id, refreshed_at, committed_at, name, int(n)) for name, n in counts.items()]
+        schema = "run_id string, refreshed_at timestamp, committed_at timestamp_ntz, table_name string, row_count bigint"
         record = self.spark.createDataFrame(rows, schema)
         path = f"{self.root}/{COMMITS}/run={run_id}"
         record.coalesce(1).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def latest_run(self) -> str | None:
-        """Id of the newest committed run (a one-row metadata lookup)."""
+        """Id of the most recently committed run (a one-row metadata lookup)."""
         try:
             commits = self.spark.read.parquet(f"{self.root}/{COMMITS}")
         except Exception:
             return None
-        row = commits.agg(F.max_by("run_id", "refreshed_at").alias("r")).first()
+        row = commits.agg(F.max_by("run_id", F.struct("committed_at", "run_id")).alias("r")).first()
         return row["r"] if row else None
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
