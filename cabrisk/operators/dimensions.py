@@ -71,8 +71,37 @@ def driver_dimension(trips: DataFrame) -> DataFrame:
         .where(F.col("vendor_id").isNotNull() & F.col("pickup_location_id").isNotNull())
         .distinct()
     )
+    # One row per (vendor, location) pair reaches this window: a few vendors
+    # times the location ids seen, not the trips.
     order = Window.orderBy("vendor_id", "pickup_location_id")
     numbered = pairs.select(
         F.row_number().over(order).cast("bigint").alias("driver_id"), "vendor_id", "pickup_location_id"
     )
     return numbered.withColumn("driver_name", F.concat(F.lit("Driver "), F.col("driver_id").cast("string")))
+
+
+def shared_zone_names(locations: DataFrame, zones: DataFrame) -> DataFrame:
+    """Locations whose zone name is shared with other locations.
+
+    A zone keeps the borough and service zone of its lowest location, so the
+    other locations of a shared name may be folded into a zone of another
+    borough.  One row per such location, with its own borough and the zone's.
+    """
+    per_zone = locations.where(F.col("zone_id").isNotNull()).groupBy("zone_id").agg(
+        F.count(F.lit(1)).alias("locations_in_zone")
+    )
+    shared = per_zone.where(F.col("locations_in_zone") > 1)
+    z = zones.select("zone_id", F.col("borough").alias("zone_borough"), F.col("service_zone").alias("zone_service_zone"))
+    return (
+        locations.join(shared, "zone_id")
+        .join(z, "zone_id")
+        .select(
+            "zone_id",
+            "zone_name",
+            "loc_id",
+            "borough",
+            "zone_borough",
+            (~F.col("borough").eqNullSafe(F.col("zone_borough"))).alias("borough_differs"),
+            F.col("locations_in_zone").cast("bigint"),
+        )
+    )

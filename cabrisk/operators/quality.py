@@ -487,3 +487,22 @@ def audit_document(counts: DataFrame, samples: DataFrame, stats: DataFrame, run_
         "field_statistics",
     )
     return combined.select(F.lit(run_time).alias("run_time"), F.to_json(document).alias("document"))
+
+
+def removals_by_pickup_hour(run: CleaningRun) -> DataFrame:
+    """Rule hits per pickup hour of day and rule, next to the rows kept in that hour.
+
+    Shows whether the outlier rules remove more trips at some hours, which
+    would bias the hour-of-day risk grid.  Rows with an unreadable pickup time
+    fall under a NULL hour.
+    """
+    hour = F.hour("tpep_pickup_datetime").cast("int").alias("hour")
+    hits = run.flagged.select(
+        hour,
+        F.explode(F.array_compact(F.array(*[F.when(F.col(f), F.lit(f)) for f in RULE_FLAGS]))).alias("rule"),
+    )
+    per_rule = hits.groupBy("hour", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
+    kept = run.flagged.where(~F.col("removed")).groupBy(hour).agg(F.count(F.lit(1)).cast("bigint").alias("kept_rows"))
+    return per_rule.join(kept, "hour", "left").select(
+        "hour", "rule", "hits", F.coalesce(F.col("kept_rows"), F.lit(0)).cast("bigint").alias("kept_rows")
+    )

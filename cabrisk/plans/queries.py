@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrisk import config
-from cabrisk.operators import cleaning, drivers, loading, lookups, metrics, quality, text_feed
+from cabrisk.operators import cleaning, dimensions, drivers, loading, lookups, metrics, quality, text_feed
 from cabrisk.plans.inputs import TripRiskTables, table_path
 from cabrisk.sources.ordinal import row_ordinal as _row_ordinal
 
@@ -336,3 +336,17 @@ def clean_trips_csv_roundtrip(spark, tables_dir) -> DataFrame:
     path = f"{run_dir(spark, 'clean_trips_csv')}/clean_trips"
     write_clean_csv(clean, path)
     return read_clean_csv(spark, path, clean.schema)
+
+
+# -- checks on the inputs ---------------------------------------------------------
+
+
+def shared_zone_names(spark, tables_dir) -> DataFrame:
+    """Lookup locations folded into a zone they share with other locations."""
+    t = _t(spark, tables_dir)
+    return dimensions.shared_zone_names(t.locations, t.zones)
+
+
+def removals_by_pickup_hour(spark, tables_dir) -> DataFrame:
+    """Outlier-rule hits per pickup hour and rule, next to the rows kept in that hour."""
+    return quality.removals_by_pickup_hour(_t(spark, tables_dir).cleaning)

@@ -579,6 +579,27 @@ TEXT_FEED_ZONE_HOURLY_METRICS_SQL = _T + _GRID_CTES + """
 SELECT zone_id, hour, zone_name, trip_count, exposure_index, avg_trip_duration, congestion_index, revenue_volatility,
        risk_score FROM metrics"""
 
+SHARED_ZONE_NAMES_SQL = _G + """
+SELECT l.zone_id, l.zone_name, l.loc_id, l.borough, z.borough AS zone_borough,
+       l.borough IS DISTINCT FROM z.borough AS borough_differs, s.n AS locations_in_zone
+FROM locations l
+JOIN (SELECT zone_id, count(*) AS n FROM locations WHERE zone_id IS NOT NULL GROUP BY zone_id HAVING count(*) > 1) s
+  USING (zone_id)
+JOIN zones z USING (zone_id)"""
+
+REMOVALS_BY_PICKUP_HOUR_SQL = _C + """,
+hits AS (
+  SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, rule FROM flagged2,
+    (VALUES ('bad_location'), ('bad_distance'), ('bad_fare'), ('bad_passengers'), ('bad_duration'), ('future_pickup'))
+      AS r(rule)
+  WHERE CASE rule WHEN 'bad_location' THEN bad_location WHEN 'bad_distance' THEN bad_distance
+                  WHEN 'bad_fare' THEN bad_fare WHEN 'bad_passengers' THEN bad_passengers
+                  WHEN 'bad_duration' THEN bad_duration ELSE future_pickup END),
+kept AS (SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS kept_rows FROM flagged2
+         WHERE NOT removed GROUP BY 1)
+SELECT h.hour, h.rule, count(*) AS hits, coalesce(any_value(k.kept_rows), 0) AS kept_rows
+FROM hits h LEFT JOIN kept k ON k.hour IS NOT DISTINCT FROM h.hour GROUP BY h.hour, h.rule"""
+
 # Name of each job -> its reference statement.
 REFERENCE_SQL = {
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -631,4 +652,6 @@ REFERENCE_SQL = {
     "load_rejects": LOAD_REJECTS_SQL,
     "unparsable_timestamps": UNPARSABLE_TIMESTAMPS_SQL,
     "text_feed_zone_hourly_metrics": TEXT_FEED_ZONE_HOURLY_METRICS_SQL,
+    "shared_zone_names": SHARED_ZONE_NAMES_SQL,
+    "removals_by_pickup_hour": REMOVALS_BY_PICKUP_HOUR_SQL,
 }
