@@ -55,7 +55,7 @@ class CleaningRules:
 
 DEFAULT_RULES = CleaningRules()
 
-# Stricter bounds used to judge a proposed change of the rule constants.
+# Stricter bounds, to assess a proposed change of the rule constants before adopting it.
 STRICT_RULES = CleaningRules(
     min_distance=0.5,
     max_distance=60.0,
