@@ -50,8 +50,14 @@ KEY_FIELD_NAMES = {"_pickup_key": "tpep_pickup_datetime", "_dropoff_key": "tpep_
 
 def audit_counts(run: CleaningRun) -> DataFrame:
     """One row: rows in, after each stage, and hits per rule."""
-    initial = run.raw.agg(F.count(F.lit(1))).scalar()
-    complete = run.complete.agg(F.count(F.lit(1))).scalar()
+    # Both raw counts come from one pass over the raw rows, as one scalar subquery.
+    raw_counts = run.raw.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("initial"), F.count_if(key_present(run.key)).alias("complete")
+        ).alias("c")
+    ).scalar()
+    initial = raw_counts["initial"]
+    complete = raw_counts["complete"]
     agg = run.flagged.agg(
         F.count(F.lit(1)).alias("deduped_count"),
         F.count_if(F.col("removed")).alias("outlier_removed"),
