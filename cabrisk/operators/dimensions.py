@@ -58,11 +58,13 @@ def zone_hour_grid(zones: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def driver_dimension(trips: DataFrame) -> DataFrame:
+def driver_dimension(trips: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Drivers as the distinct (vendor_id, pickup_location_id) pairs of the trip table.
 
     Both must be non-NULL; locations outside the lookup get a driver too.  Ids
-    run 1, 2, ... in ascending vendor, then location.  The pairs are collapsed by
+    run 1, 2, ... in ascending vendor, then location.  ``names`` may supply
+    display names as ``(driver_id, driver_name)``; drivers without one are
+    named ``Driver <id>``.  The pairs are collapsed by
     a partially aggregated ``distinct`` before the single numbering window,
     which therefore sees only one row per driver.
     """
@@ -77,7 +79,13 @@ def driver_dimension(trips: DataFrame) -> DataFrame:
     numbered = pairs.select(
         F.row_number().over(order).cast("bigint").alias("driver_id"), "vendor_id", "pickup_location_id"
     )
-    return numbered.withColumn("driver_name", F.concat(F.lit("Driver "), F.col("driver_id").cast("string")))
+    default = F.concat(F.lit("Driver "), F.col("driver_id").cast("string"))
+    if names is None:
+        return numbered.withColumn("driver_name", default)
+    given = names.select(F.col("driver_id").cast("bigint"), F.col("driver_name").alias("_given"))
+    return numbered.join(given, "driver_id", "left").select(
+        "driver_id", "vendor_id", "pickup_location_id", F.coalesce(F.col("_given"), default).alias("driver_name")
+    )
 
 
 def shared_zone_names(locations: DataFrame, zones: DataFrame) -> DataFrame:

@@ -130,3 +130,9 @@ def test_driver_scores(golden):
         assert (r.vendor_id, r.pickup_location_id, r.trips_scored, r.score, r.risk_level) == (vid, loc, trips, score, level)
     lonely = drivers.drivers_without_operations(derived, ops).collect()
     assert [r.driver_id for r in lonely] == [3]
+
+
+def test_driver_names_table(spark, golden):
+    names = spark.createDataFrame([(2, "Ana"), (5, "Bo")], "driver_id long, driver_name string")
+    got = {r.driver_id: r.driver_name for r in dimensions.driver_dimension(golden["trips"], names).collect()}
+    assert got == {1: "Driver 1", 2: "Ana", 3: "Driver 3", 4: "Driver 4", 5: "Bo"}
