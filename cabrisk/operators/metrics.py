@@ -285,3 +285,29 @@ def zone_hour_extremes(spark, metrics: DataFrame) -> DataFrame:
         F.col("_risky.zone_id").cast("int").alias("riskiest_cell_zone_id"),
         F.col("_risky.hour").cast("int").alias("riskiest_cell_hour"),
     )
+
+
+def zone_daily_trips(zoned: DataFrame) -> DataFrame:
+    """Trips and fare volatility per zone and pickup date.
+
+    The risk grid pools all dates into hours of the day; this view keeps the
+    dates apart, to show whether a zone's pooled figures hide a trend.  One
+    partially aggregated pass; volatility is the population standard deviation
+    of fares, rounded half-up to cents.
+    """
+    fare = F.col("fare_amount").cast("decimal(12,2)")
+    day = zoned.groupBy("zone_id", "zone_name", F.to_date("pickup_time").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(fare).alias("_n"),
+        F.sum(fare).alias("_s"),
+        F.sum(fare * fare).alias("_sq"),
+    )
+    return day.select(
+        F.col("zone_id").cast("int"),
+        "zone_name",
+        "pickup_date",
+        F.col("trips").cast("bigint"),
+        F.coalesce(double_half_up(population_stddev(F.col("_n"), F.col("_s"), F.col("_sq")), 2), F.lit(0))
+        .cast(METRIC)
+        .alias("fare_volatility"),
+    )

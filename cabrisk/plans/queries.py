@@ -350,3 +350,8 @@ def shared_zone_names(spark, tables_dir) -> DataFrame:
 def removals_by_pickup_hour(spark, tables_dir) -> DataFrame:
     """Outlier-rule hits per pickup hour and rule, next to the rows kept in that hour."""
     return quality.removals_by_pickup_hour(_t(spark, tables_dir).cleaning)
+
+
+def zone_daily_trips(spark, tables_dir) -> DataFrame:
+    """Trips and fare volatility per zone and pickup date, beside the pooled hour-of-day grid."""
+    return metrics.zone_daily_trips(_t(spark, tables_dir).zoned)

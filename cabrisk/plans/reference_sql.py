@@ -600,6 +600,11 @@ kept AS (SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS
 SELECT h.hour, h.rule, count(*) AS hits, coalesce(any_value(k.kept_rows), 0) AS kept_rows
 FROM hits h LEFT JOIN kept k ON k.hour IS NOT DISTINCT FROM h.hour GROUP BY h.hour, h.rule"""
 
+ZONE_DAILY_TRIPS_SQL = _G + """
+SELECT zone_id, zone_name, CAST(pickup_time AS DATE) AS pickup_date, count(*) AS trips,
+       CAST(coalesce(round(stddev_pop(CAST(fare_amount AS DOUBLE)), 2), 0) AS DECIMAL(10,2)) AS fare_volatility
+FROM zoned GROUP BY zone_id, zone_name, CAST(pickup_time AS DATE)"""
+
 # Name of each job -> its reference statement.
 REFERENCE_SQL = {
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -654,4 +659,5 @@ REFERENCE_SQL = {
     "text_feed_zone_hourly_metrics": TEXT_FEED_ZONE_HOURLY_METRICS_SQL,
     "shared_zone_names": SHARED_ZONE_NAMES_SQL,
     "removals_by_pickup_hour": REMOVALS_BY_PICKUP_HOUR_SQL,
+    "zone_daily_trips": ZONE_DAILY_TRIPS_SQL,
 }
