@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabrisk.llm import host_reputation, inner_products, packing, posting_lists, secret_scan, token_blocks, word_table
+from cabrisk.llm import (
+    host_reputation,
+    inner_products,
+    line_dedup,
+    packing,
+    posting_lists,
+    quality_model,
+    secret_scan,
+    shingle_join,
+    token_blocks,
+    word_table,
+)
 from cabrisk.session import run_dir
 
 #: Ids that mark the end of a document in the token files and in training sequences.
@@ -95,3 +106,27 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secret_scan.listed(forms), 256).alias("base_sha256"),
         secret_scan.listed(F.col("secrets")).alias("spans"),
     )
+
+
+#: Documents that score less are rejected.
+LEAST_QUALITY = 0.7
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality scores of all documents, from labels of three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = quality_model.fit(docs, table(spark, sf_dir, "labels").filter(~held_out))
+    scored = quality_model.score(docs, model)
+    passed = (F.col("score") >= LEAST_QUALITY).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", passed.alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    return line_dedup.without_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that have nine tenths of their three-word shingles in common."""
+    return shingle_join.similar_texts(table(spark, sf_dir, "documents"), words=3, percent=90)

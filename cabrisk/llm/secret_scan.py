@@ -142,36 +142,51 @@ def of_kind(found: Column, k: int) -> Column:
     return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("k"), s["end"].alias("end")))
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` but its text, and ``secrets``: an array of kind, start and end for each document.
+def scan(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """``docs`` with ``secrets``: an array of kind, start and end for each document.
 
     The secrets stand by start, then in the order of FORMS, then random runs.
-    The spans are written once to the session's shared folder, since the rejection
-    level depends on the runs of all documents.
+    What is found is written once to the session's shared folder, since the
+    rejection level depends on the runs of all documents; the text only comes along
+    if asked for.
     """
     text = F.coalesce("text", F.lit(""))
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if with_text or c != "text"])
+    forms = [of_kind(spans(text, *form), k) for k, form in enumerate(FORMS.values())]
+    tested = F.transform(
+        spans(text, RANDOM_RUN, 0, 1),
+        lambda r: r.withField("p", randomness(F.substring(text, r["start"] + 1, r["end"] - r["start"]))),
+    )
     folder = run_dir(docs.sparkSession, "secret_scan")
-    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
-    found = docs.select(rest.alias("rest"), *(spans(text, *form).alias(kind) for kind, form in FORMS.items()), spans(text, RANDOM_RUN, 0, 1).alias("runs"), text.alias("text"))
-    tested = F.transform("runs", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"), randomness(F.substring(F.col("text"), r["start"] + 1, r["end"] - r["start"])).alias("p")))
-    found.withColumn("runs", tested).drop("text").write.parquet(folder)
+    docs.select(kept.alias("kept"), F.concat(*forms).alias("forms"), tested.alias("runs")).write.parquet(folder)
 
     found = docs.sparkSession.read.parquet(folder)
     runs = found.select(F.explode("runs").alias("r")).select(length_class(F.col("r")).alias("class"), "r.p")
-    forms = F.concat(*(of_kind(F.col(kind), k) for k, kind in enumerate(FORMS)))
-    found = found.withColumn("forms", forms).withColumn("levels", rejection_levels(runs).scalar())
+    found = found.withColumn("levels", rejection_levels(runs).scalar())
     random = F.filter(
         "runs",
         lambda r: (r["p"] > F.coalesce(F.element_at("levels", length_class(r)), F.lit(0.0)))
         & ~F.exists("forms", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])),
     )
-    random = of_kind(random, len(FORMS))
     kinds = F.array(*map(F.lit, [*FORMS, "random"]))
     secrets = F.transform(
-        F.array_sort(F.concat("forms", random)),
+        F.array_sort(F.concat("forms", of_kind(random, len(FORMS)))),
         lambda s: F.struct(F.element_at(kinds, s["k"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
-    return found.select("rest.*", secrets.alias("secrets"))
+    return found.select("kept.*", secrets.alias("secrets"))
+
+
+def masked(text: Column, secrets: Column, mask: str) -> Column:
+    """The text with a mask in place of every secret, one for those that overlap."""
+    rest = lambda seen: F.substring(text, seen["at"] + 1, F.length(text))
+
+    def step(seen: Column, s: Column) -> Column:
+        before = F.concat(F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit(mask))
+        out = F.when(s["start"] < seen["at"], seen["out"]).otherwise(F.concat(seen["out"], before))
+        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), out.alias("out"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.when(F.size(secrets) > 0, F.aggregate(secrets, begin, step, lambda seen: F.concat(seen["out"], rest(seen)))).otherwise(text)
 
 
 def listed(secrets: Column) -> Column:
