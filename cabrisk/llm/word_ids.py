@@ -7,17 +7,18 @@ ids of a text are the ids of its words in order.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import filterfalse
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-#: Words a worker remembers before it starts afresh; about 100 MB of them.
-REMEMBERED_WORDS = 400_000
+#: Words a worker remembers at most; about 160 MB of them.
+REMEMBERED_WORDS = 800_000
 #: Characters of text that are split into words at a time.
 SLICE_CHARS = 4_000_000
 #: Marks that the tokenizer always parts from letters before them.
-MARKS = b".,;:!?"
+MARKS = ".,;:!?"
 
 _ENCODERS: dict[int, "WordEncoder"] = {}
 
@@ -62,23 +63,31 @@ class WordEncoder:
             _ENCODERS[key] = cls(definition)
         return _ENCODERS[key]
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encodes the words not met before; plain letters apart from the marks that follow them."""
-        new = words - self.known.keys()
+    def learn(self, texts: Iterable[list[bytes]]) -> None:
+        """Encodes the words of the texts that are not known; plain letters apart from the marks that follow them."""
+        new: set[bytes] = set()
+        for words in texts:
+            new.update(filterfalse(self.known.__contains__, words))
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = words
-        parted, whole = [], set()
-        for w in new:
-            stem = w.rstrip(MARKS)
-            if stem.decode().isalpha():
+            # Words that are still in use stay.
+            used = set().union(*texts) - new
+            self.known = {w: self.known[w] for w in used}
+        if not new:
+            return
+        plain, parted, whole = set(), [], []
+        for w, letters in zip(new, b" ".join(new).decode().split(" ")):
+            if letters.isalpha():
+                plain.add(w)
+            elif letters.rstrip(MARKS).isalpha():
+                stem = w.rstrip(MARKS.encode())
                 parted.append((w, stem, w[len(stem) :]))
             else:
-                whole.add(w)
-        stems = self.together(sorted({stem for _, stem, _ in parted}))
-        tails = self.alone(sorted({tail for _, _, tail in parted}))
+                whole.append(w)
+        stems = self.together(list(plain.union(stem for _, stem, _ in parted)))
+        tails = self.alone({tail for _, _, tail in parted})
+        self.known.update((w, stems[w]) for w in plain)
         self.known.update((w, stems[stem] + tails[tail]) for w, stem, tail in parted)
-        self.known.update(self.alone(sorted(whole)))
+        self.known.update(self.alone(whole))
 
     def together(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of words that are one piece to the tokenizer, a thousand in one text."""
@@ -87,17 +96,15 @@ class WordEncoder:
         texts = [b" ".join(part).decode() for part in parts]
         for part, text in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(text.ids, "<u4")
-            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
             if len(ends) != len(part):  # a letter became several pieces in lower case
                 found |= self.alone(part)
                 continue
-            raw, start = ids.tobytes(), 0
-            for w, end in zip(part, ends.tolist()):
-                found[w] = raw[start:end]
-                start = end
+            raw = ids.tobytes()
+            found.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
         return found
 
-    def alone(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def alone(self, words: Collection[bytes]) -> dict[bytes, bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found)}
 
@@ -105,7 +112,7 @@ class WordEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
         for part in slices(texts):
             split = [(t or "").encode().split() for t in part]
-            self.learn(set().union(*split))
+            self.learn(split)
             ids = self.known.__getitem__
             for words in split:
                 yield b"".join(map(ids, words))

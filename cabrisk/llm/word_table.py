@@ -64,6 +64,15 @@ def split_words(docs: DataFrame) -> DataFrame:
     )
 
 
+def ids_of(encoder: WordEncoder, data: bytes) -> bytes:
+    """For words parted by blanks, their number, the number of ids of each, and the ids."""
+    words = zlib.decompress(data).split(b" ")
+    encoder.learn([words])
+    ids = [encoder.known[w] for w in words]
+    lengths = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
+    return _squeeze(np.concatenate([[len(ids)], lengths, np.frombuffer(b"".join(ids), "<u4")]))
+
+
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """doc_id, n_tokens and ids (little-endian, 32 bits) of every whole text."""
     definition = share_tokenizer(docs.sparkSession, tokenizer)
@@ -71,15 +80,9 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def words_to_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder.of(definition.value)
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                data = row.data
-                if row.part >= 0:
-                    words = zlib.decompress(data).split(b" ")
-                    encoder.learn(set(words))
-                    ids = [encoder.known[w] for w in words]
-                    lengths = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
-                    data = _squeeze(np.concatenate([[len(ids)], lengths, np.frombuffer(b"".join(ids), "<u4")]))
-                yield pd.DataFrame([row._replace(data=data)])
+            for at in range(0, len(batch), 100):
+                part = batch.iloc[at : at + 100]
+                yield part.assign(data=[d if p < 0 else ids_of(encoder, d) for p, d in zip(part["part"], part["data"])])
 
     def by_position(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("part")
@@ -124,7 +127,9 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for piece, i in vocabulary.items():
             pieces[i] = piece
         for batch in batches:
-            yield batch.assign(decoded=[" ".join(pieces[np.frombuffer(x, "<u4")]) for x in batch["ids"]])
+            for at in range(0, len(batch), 250):  # the decoded text is longer than the ids
+                part = batch.iloc[at : at + 250]
+                yield part.assign(decoded=[" ".join(pieces[np.frombuffer(x, "<u4")]) for x in part["ids"]])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInPandas(join_pieces, f"{fields}, decoded string")
