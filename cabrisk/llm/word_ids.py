@@ -118,12 +118,12 @@ class WordEncoder:
                 yield b"".join(map(ids, words))
 
 
-def slices(texts: Sequence[str | None]) -> Iterator[list[str | None]]:
-    """Runs of texts that hold about SLICE_CHARS characters, a longer text alone."""
+def slices(texts: Sequence[str | None], most: int = SLICE_CHARS) -> Iterator[list[str | None]]:
+    """Runs of texts that hold up to ``most`` characters together, a longer text alone."""
     part: list[str | None] = []
     size = 0
     for t in texts:
-        if part and size + len(t or "") > SLICE_CHARS:
+        if part and size + len(t or "") > most:
             yield part
             part, size = [], 0
         part.append(t)

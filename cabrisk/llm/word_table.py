@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import itertools
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +29,19 @@ from cabrisk.llm.word_ids import WordEncoder, load_tokenizer, share_tokenizer, s
 WORD_PARTS = 256
 
 
+#: Characters of text in a run; in longer runs a word is listed less often, but a task needs more memory.
+RUN_CHARS = 12_000_000
+
+
 def _squeeze(numbers: np.ndarray) -> bytes:
     """Compressed 32-bit numbers, lowest bytes of all first: most have zeros above."""
-    return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.compress(planes.tobytes())
 
 
 def _unsqueeze(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def split_words(docs: DataFrame) -> DataFrame:
@@ -47,16 +55,17 @@ def split_words(docs: DataFrame) -> DataFrame:
         runs = itertools.count(task << 36)
         for batch in batches:
             keys = iter([None if pd.isna(i) else int(i) for i in batch["doc_id"]])
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], RUN_CHARS):
                 run = next(runs)
                 words = [(t or "").encode().split() for t in texts]
                 parts: list[list[bytes]] = [[] for _ in range(WORD_PARTS)]
-                for w in set(itertools.chain.from_iterable(words)):
+                # Frequent words come first, so most positions are small numbers.
+                for w, _ in Counter(itertools.chain.from_iterable(words)).most_common():
                     parts[zlib.crc32(w) % WORD_PARTS].append(w)
-                places = {w: i for i, w in enumerate(itertools.chain.from_iterable(parts))}
+                places = {w: i * WORD_PARTS + p for p, part in enumerate(parts) for i, w in enumerate(part)}
                 order = np.fromiter(map(places.__getitem__, itertools.chain.from_iterable(words)), np.uint32)
                 rows = [(run, -1, list(itertools.islice(keys, len(texts))), [len(w) for w in words], _squeeze(order))]
-                rows += [(run, p, [], [], zlib.compress(b" ".join(part), 1)) for p, part in enumerate(parts) if part]
+                rows += [(run, p, [], [], zstandard.compress(b" ".join(part))) for p, part in enumerate(parts) if part]
                 yield pd.DataFrame(rows, columns=["run", "part", "doc_ids", "lengths", "data"])
 
     return docs.select("doc_id", "text").mapInPandas(
@@ -66,7 +75,7 @@ def split_words(docs: DataFrame) -> DataFrame:
 
 def ids_of(encoder: WordEncoder, data: bytes) -> bytes:
     """For words parted by blanks, their number, the number of ids of each, and the ids."""
-    words = zlib.decompress(data).split(b" ")
+    words = zstandard.decompress(data).split(b" ")
     encoder.learn([words])
     ids = [encoder.known[w] for w in words]
     lengths = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
@@ -90,7 +99,10 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         found = [_unsqueeze(part.data) for part in parts]
         lengths = np.concatenate([np.zeros(0, np.uint32), *(x[1 : 1 + x[0]] for x in found)]).astype(np.int64)
         ids = np.concatenate([np.zeros(0, np.uint32), *(x[1 + x[0] :] for x in found)])
-        order = _unsqueeze(texts.data)
+        counts = np.zeros(WORD_PARTS, np.int64)
+        counts[[part.part for part in parts]] = [x[0] for x in found]
+        places = _unsqueeze(texts.data)
+        order = (np.cumsum(counts) - counts)[places % WORD_PARTS] + places // WORD_PARTS
         taken = lengths[order]
         ends = np.cumsum(taken)
         first = (np.cumsum(lengths) - lengths)[order]
