@@ -36,7 +36,7 @@ RANDOM_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z]
 ENCODINGS = ((r"^[0-9a-f]+$", 16), (r"^[0-9A-F]+$", 16), (r"^[A-Z2-7]+$", 32), (r"^[0-9a-z]+$", 36), (r"^[0-9A-Z]+$", 36))
 LARGEST_ALPHABET = 64
 #: Share of false rejections among the rejected runs of a length class.
-FALSE_REJECTIONS = 0.05
+FALSE_REJECTIONS = 0.01
 #: Steps in which -log p is counted, and the highest one.
 STEP, LAST_STEP = 0.1, 400
 
