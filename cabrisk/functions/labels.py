@@ -44,14 +44,14 @@ def hour_list_text(hours: Column) -> Column:
 
 
 def report_message(name: Column, zones_text: Column, hours_text: Column, score: Column, level: Column) -> Column:
-    """One-sentence summary addressed to the driver."""
+    """The driver's result in one line, with where and when it was earned."""
     return F.format_string(
-        "Hi %s! You drive in %s during %s. Your risk score is %s out of 80 (%s).",
+        "%s: %s risk, %s points on the 10-80 scale, from trips picked up in %s at %s.",
         name,
+        level,
+        score.cast("string"),
         zones_text,
         hours_text,
-        score.cast("string"),
-        level,
     )
 
 
@@ -63,19 +63,14 @@ def report_explanation(
     score: Column,
     level: Column,
 ) -> Column:
-    """How the score was reached, stated from the same facts as the profile."""
+    """The calculation behind the score, with the driver's own figures."""
     return F.format_string(
-        "Where you drive: %d area(s): %s. "
-        "When you drive: %s. "
-        "How much you drive: %d trips were scored across these areas and hours. "
-        "Each zone-hour's risk is weighted by the trips you made there and averaged, "
-        "then mapped onto a scale from 10 (safest) to 80 (riskiest). "
-        "Result: %s out of 80 (%s risk). Bands: below 25 Low, below 45 Medium, "
-        "below 65 High, 65 and above Very High.",
+        "%s = 10 + 70 x the mean zone-hour risk (0 to 1) of %d trips, every trip counting once. "
+        "They started in %d zones (%s), at these hours: %s. %s covers this score.",
+        score.cast("string"),
+        trips,
         zone_count,
         zones_text,
         hours_text,
-        trips,
-        score.cast("string"),
         level,
     )

@@ -1,92 +1,60 @@
-"""Exact medians without gathering every distinct value in one task.
-
-Spark's ``median`` / ``percentile`` merge one map of all distinct values in a
-single final task.  For columns whose distinct values grow with the data, this
-module finds the exact median with distributed steps only:
-
-1. a value histogram, ``groupBy(value).count()``, combined map-side;
-2. ``buckets - 1`` approximate quantile boundaries of the values, from a
-   mergeable sketch, cut the histogram into about equally filled value ranges
-   (one small action reads these boundaries -- a fixed-size summary, as
-   ``repartitionByRange`` samples its range bounds);
-3. the per-bucket counts (at most ``buckets`` rows) give each bucket's first
-   rank;
-4. only the histogram rows of the one or two buckets holding the middle ranks
-   are ranked exactly, and the median is read from them.
-
-Every single-task step sees at most ``buckets`` rows or one bucket's share of
-the distinct values.  The result equals ``median``: the middle value, or the
-mean of the middle two on an even count.
+"""Exact medians that no single task computes from all distinct values.
+
+Values are counted first, combined on the map side.  Ranges of values, each about
+one percent wide, then get their first rank from the counts; there are at most
+some ten thousand of them, however many values there are.  Only the values of the
+one or two ranges that hold the middle ranks are ranked one by one.
+
+The result equals ``median``: the middle value, or the mean of the middle two if
+there is an even number of values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ranges for each doubling of a value.
+RANGES = 64
 
-def _bucket_of(value: Column, bounds: list[float]) -> Column:
-    """Index of the value range holding ``value``: how many ``bounds`` (sorted) lie below it.
-
-    A balanced tree of comparisons, ``log2(len(bounds))`` deep.
-    """
-
-    def count_below(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value > F.lit(bounds[mid]), count_below(mid + 1, hi)).otherwise(count_below(lo, mid))
-
-    return count_below(0, len(bounds))
-
-
-def exact_median(df: DataFrame, column: str, buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
-    """One row, one column ``median``: the exact median of the non-NULL values of ``column``.
-
-    NULL when there are no values.
-    """
-    v = F.col(column).cast("double")
-    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    probs = [i / buckets for i in range(1, buckets)]
-    sketch = values.agg(F.percentile_approx("v", probs, accuracy).alias("b")).first()["b"] or []
-    bounds = sorted({float(x) for x in sketch})
-    keyed = hist.withColumn("bucket", _bucket_of(F.col("v"), bounds))
-    per_bucket = keyed.groupBy("bucket").agg(F.sum("n").alias("bn"))
-    # At most `buckets` rows reach these windows.
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    starts = per_bucket.select(
-        "bucket",
-        "bn",
-        F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("start"),
-        F.sum("bn").over(everything).alias("total"),
-    ).select(
-        "bucket",
-        "bn",
-        "start",
-        # 0-based ranks of the middle value(s).
-        F.floor((F.col("total") - F.lit(1)) / F.lit(2)).alias("lo_rank"),
-        F.floor(F.col("total") / F.lit(2)).alias("hi_rank"),
-    )
 
-    def holds(rank: str) -> Column:
-        return (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("bn"))
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """column_name, value and n: how often each value stands in each column, NULLs left out."""
+    values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    rows = df.select(F.inline(F.array(*values))).where(F.col("value").isNotNull())
+    return rows.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
 
-    middle = starts.where(holds("lo_rank") | holds("hi_rank")).select("bucket", "start", "lo_rank", "hi_rank")
+def medians_of_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the median of every column in ``counts``; NULL for a column without values."""
+    v = F.col("value")
+    wide = F.signum(v) * F.round(F.lit(RANGES) * F.log2(F.lit(1.0) + F.abs(v)))
+    ranged = counts.withColumn("range", F.when(F.isnan(v), F.lit(float("inf"))).otherwise(wide))
 
-    # Exact ranks inside the one or two middle buckets only.
-    inside = keyed.join(middle, "bucket")
-    upto = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.select(
-        "v", "n", "lo_rank", "hi_rank", (F.col("start") + F.sum("n").over(upto)).alias("end")
+    in_column = Window.partitionBy("column_name")
+    earlier = in_column.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("in_range").over(in_column)
+    ranges = (
+        ranged.groupBy("column_name", "range")
+        .agg(F.sum("n").alias("in_range"))
+        .withColumn("before", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)))
+        # The 0-based ranks of the middle values.
+        .withColumns({"low": F.floor((total - 1) / 2), "high": F.floor(total / 2)})
     )
+    middle = ranges.where("before <= high and low < before + in_range").drop("in_range")
 
-    def covers(rank: str) -> Column:
-        return (F.col("end") - F.col("n") <= F.col(rank)) & (F.col(rank) < F.col("end"))
+    so_far = Window.partitionBy("column_name", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.join(middle, ["column_name", "range"]).withColumn("end", F.col("before") + F.sum("n").over(so_far))
 
-    picked = ranked.agg(
-        F.max(F.when(covers("lo_rank"), F.col("v"))).alias("_lo"),
-        F.max(F.when(covers("hi_rank"), F.col("v"))).alias("_hi"),
-    )
-    return picked.select(((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median"))
+    def at(column: str, rank: str) -> Column:
+        holds = (F.col("end") - F.col("n") <= F.col(rank)) & (F.col(rank) < F.col("end"))
+        return F.max(F.when((F.col("column_name") == column) & holds, v))
+
+    return ranked.agg(*[((at(c, "low") + at(c, "high")) / 2).alias(c) for c in columns])
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the exact median of every column."""
+    return medians_of_counts(value_counts(df, columns), columns)

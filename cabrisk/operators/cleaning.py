@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cabrisk import config
 from cabrisk.config import CleaningRules
 from cabrisk.functions.parsing import whole_seconds
+from cabrisk.functions.quantiles import exact_medians
 from cabrisk.functions.rounding import cents_half_even
 from cabrisk.operators.dimensions import known_location_ids
 
@@ -68,24 +69,9 @@ def drop_missing_critical(df: DataFrame, key=config.TRIP_KEY) -> DataFrame:
     return df.where(key_present(key))
 
 
-def imputation_medians(complete: DataFrame, distributed: bool = False) -> DataFrame:
-    """One row: exact medians of passenger count and distance (mean of the middle two on even counts).
-
-    By default Spark's ``median`` merges the distinct values of each column in
-    one task, which is fast while they are few.  ``distributed=True`` uses
-    :func:`cabrisk.functions.quantiles.exact_median`, whose single-task steps
-    stay bounded however many distinct values the raw columns carry.
-    """
-    if not distributed:
-        return complete.agg(
-            F.median(F.col("passenger_count").cast("double")).alias("passenger_count"),
-            F.median(F.col("trip_distance").cast("double")).alias("trip_distance"),
-        )
-    from cabrisk.functions.quantiles import exact_median
-
-    pc = exact_median(complete, "passenger_count").scalar()
-    td = exact_median(complete, "trip_distance").scalar()
-    return complete.sparkSession.range(1).select(pc.alias("passenger_count"), td.alias("trip_distance"))
+def imputation_medians(complete: DataFrame) -> DataFrame:
+    """One row: exact medians of passenger count and distance (mean of the middle two on even counts)."""
+    return exact_medians(complete, ("passenger_count", "trip_distance"))
 
 
 def impute_median(complete: DataFrame, medians: DataFrame) -> DataFrame:
@@ -177,7 +163,6 @@ def clean(
     rules: CleaningRules = config.DEFAULT_RULES,
     key=config.TRIP_KEY,
     output_columns=None,
-    distributed_medians: bool = False,
 ) -> CleaningRun:
     """Build every stage of a cleaning run over ``raw`` (typed trips with ``src_row``).
 
@@ -188,7 +173,7 @@ def clean(
     if output_columns is None:
         output_columns = tuple(c for c in raw.columns if not c.startswith("_"))
     complete = drop_missing_critical(raw, key)
-    medians = imputation_medians(complete, distributed_medians)
+    medians = imputation_medians(complete)
     imputed = impute_median(complete, medians)
     # The fill is a per-row constant outside the key, so filling the kept rows
     # equals keeping the first of the filled rows; filling after the shuffle lets

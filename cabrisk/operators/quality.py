@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabrisk import config
-from cabrisk.operators.cleaning import RULE_FLAGS, CleaningRun, duplicate_removals, key_present
+from cabrisk.functions.quantiles import medians_of_counts, value_counts
+from cabrisk.operators.cleaning import RULE_FLAGS, CleaningRun, key_present
 
 # Exclusion reasons of the audit log, in rule order.
 REASONS = (
@@ -36,14 +37,6 @@ ISSUE_LABELS = (
     ("bad_duration", "trip_duration", "Invalid duration"),
 )
 
-STAGES = (
-    ("integration", "Load trip data and zone metadata"),
-    ("missing_values", "Identify and resolve missing values"),
-    ("duplicates", "Identify and remove duplicate records"),
-    ("outliers", "Detect and handle outliers and anomalies"),
-    ("normalization", "Standardize formats and data types"),
-)
-
 # Raw column name behind each helper key column of the text export.
 KEY_FIELD_NAMES = {"_pickup_key": "tpep_pickup_datetime", "_dropoff_key": "tpep_dropoff_datetime"}
 
@@ -246,21 +239,24 @@ def approx_distinct_trip_keys(raw: DataFrame, key=config.TRIP_KEY, rsd: float =
 def field_statistics(clean: DataFrame) -> DataFrame:
     """Min, max, mean and exact median of distance, fare and total; min, max, mean and mode of passengers.
 
-    The exact medians hold one entry per distinct value; cleaned amounts are
-    whole cents inside the rule bounds, which keeps that set small.
+    All figures come from the counts of each field's distinct values.
     """
     money = ("trip_distance", "fare_amount", "total_amount")
-    pc = F.col("passenger_count")
-    agg = clean.agg(
-        *[F.min(F.col(f).cast("double")).alias(f"{f}_min") for f in money],
-        *[F.max(F.col(f).cast("double")).alias(f"{f}_max") for f in money],
-        *[F.avg(F.col(f).cast("double")).alias(f"{f}_avg") for f in money],
-        *[F.median(F.col(f).cast("double")).alias(f"{f}_med") for f in money],
-        F.min(pc.cast("double")).alias("pc_min"),
-        F.max(pc.cast("double")).alias("pc_max"),
-        F.avg(pc.cast("double")).alias("pc_avg"),
-        F.mode(pc, True).alias("pc_mode"),
-    )
+    fields = (*money, "passenger_count")
+    counts = value_counts(clean, fields)
+    of = lambda field, value: F.when(F.col("column_name") == field, value)
+    figures = []
+    for f in fields:
+        short = "pc" if f == "passenger_count" else f
+        figures += [
+            F.min(of(f, F.col("value"))).alias(f"{short}_min"),
+            F.max(of(f, F.col("value"))).alias(f"{short}_max"),
+            (F.sum(of(f, F.col("value") * F.col("n"))) / F.sum(of(f, F.col("n")))).alias(f"{short}_avg"),
+        ]
+    # The most frequent passenger count, the lowest of several.
+    mode = F.max_by("value", of("passenger_count", F.struct("n", -F.col("value"))))
+    medians = medians_of_counts(counts, money).select(F.struct(*money)).scalar()
+    agg = counts.agg(*figures, mode.alias("pc_mode")).withColumns({f"{f}_med": medians[f] for f in money})
     null_d = F.lit(None).cast("double")
     null_l = F.lit(None).cast("bigint")
     rows = F.array(
@@ -330,15 +326,11 @@ def issue_samples(run: CleaningRun, n: int = 3) -> DataFrame:
         F.lit("Missing critical field").alias("reason"),
         F.lit(None).cast("string").alias("value"),
     )
-    first_dups = duplicate_removals(run.complete, run.key).orderBy("src_row").limit(n)
-    # The pickup time of those few rows: a semi join against at most n ids.
-    ids = first_dups.select("src_row").distinct()
-    pickups = (
-        run.complete.join(ids, "src_row", "left_semi")
-        .select("src_row", F.col(run.key[0]).cast("string").alias("value"))
-        .distinct()
-    )
-    dups = first_dups.join(pickups, "src_row", "left").select(
+    # Removed are the rows after a trip's first one, and further copies of that one.
+    copies = run.complete.groupBy(*run.key, "src_row").agg(F.count(F.lit(1)).alias("_copies"))
+    first = F.min("src_row").over(Window.partitionBy(*run.key))
+    removed = copies.withColumn("_first", first).where("src_row != _first or _copies > 1")
+    dups = removed.select("src_row", F.col(run.key[0]).cast("string").alias("value")).orderBy("src_row").limit(n).select(
         F.lit("duplicates").alias("stage"),
         F.col("src_row").cast("bigint").alias("row_ref"),
         F.lit("All fields").alias("field"),
@@ -447,15 +439,12 @@ def audit_document(counts: DataFrame, samples: DataFrame, stats: DataFrame, run_
         F.collect_list(F.struct(F.col("row_ref").alias("row"), "field", "reason", F.coalesce(F.col("value"), F.lit("N/A")).alias("value"))).alias("issues")
     )
     affected = stage_counts(counts).select("stage", "stage_order", F.col("rows_removed").alias("records_affected"))
-    descriptions = counts.sparkSession.createDataFrame(list(STAGES), "stage string, description string")
     stages = (
-        descriptions.join(affected, "stage")
-        .join(stage_issues, "stage", "left")
+        affected.join(stage_issues, "stage", "left")
         .select(
             "stage_order",
             F.struct(
                 "stage",
-                "description",
                 F.coalesce(F.col("issues"), F.array().cast("array<struct<row:bigint,field:string,reason:string,value:string>>")).alias("issues_found"),
                 "records_affected",
             ).alias("s"),
@@ -503,12 +492,8 @@ def removals_by_pickup_hour(run: CleaningRun) -> DataFrame:
     fall under a NULL hour.
     """
     hour = F.hour("tpep_pickup_datetime").cast("int").alias("hour")
-    hits = run.flagged.select(
-        hour,
-        F.explode(F.array_compact(F.array(*[F.when(F.col(f), F.lit(f)) for f in RULE_FLAGS]))).alias("rule"),
-    )
-    per_rule = hits.groupBy("hour", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
-    kept = run.flagged.where(~F.col("removed")).groupBy(hour).agg(F.count(F.lit(1)).cast("bigint").alias("kept_rows"))
-    return per_rule.join(kept, "hour", "left").select(
-        "hour", "rule", "hits", F.coalesce(F.col("kept_rows"), F.lit(0)).cast("bigint").alias("kept_rows")
+    hits = F.array(*[F.struct(F.lit(f).alias("rule"), F.count_if(f).alias("hits")) for f in RULE_FLAGS])
+    per_hour = run.flagged.groupBy(hour).agg(hits.alias("rules"), F.count_if(~F.col("removed")).alias("kept_rows"))
+    return per_hour.select("hour", "kept_rows", F.inline("rules")).where(F.col("hits") > 0).select(
+        "hour", "rule", F.col("hits").cast("bigint"), F.col("kept_rows").cast("bigint")
     )

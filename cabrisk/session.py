@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-import warnings
 
 from pyspark.sql import SparkSession
 
@@ -32,19 +31,12 @@ def recommended_conf() -> dict[str, str]:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress write below it.  Where the
-    session names none, a ``_checkpoints`` folder under the session's warehouse
-    location is used and recorded in the session, so every later job of the
-    session agrees on it; a cluster should set ``spark.checkpoint.dir``.
+    Jobs that cut lineage or keep streaming progress write below it, so every
+    executor must reach it.
     """
     d = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
-        d = f"{warehouse.rstrip('/')}/_checkpoints"
-        warnings.warn(f"{CHECKPOINT_CONF} is not set; using {d}", stacklevel=2)
-        spark.conf.set(CHECKPOINT_CONF, d)
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")

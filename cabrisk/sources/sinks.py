@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,7 +85,9 @@ class TableSet:
         """Id of the most recently committed run (a one-row metadata lookup)."""
         try:
             commits = self.spark.read.parquet(f"{self.root}/{COMMITS}")
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = commits.agg(F.max_by("run_id", F.struct("committed_at", "run_id")).alias("r")).first()
         return row["r"] if row else None

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabrisk import config
 from cabrisk.config import CleaningRules
+from cabrisk.functions.quantiles import medians_of_counts
 from cabrisk.operators import cleaning, text_feed
 from cabrisk.sources.trips import TEXT_FEED_SCHEMA, nan_as_null
 
@@ -204,15 +205,9 @@ def medians_from_histogram(log: DataFrame, columns=IMPUTED) -> DataFrame:
     """One row of exact medians (mean of the middle two on even counts) from the histogram log.
 
     Counts only grow, so the current count of a value is its largest logged one.
-    ``percentile`` with a frequency column is exact and holds one entry per
-    distinct value.
     """
     current = log.groupBy("column_name", "value").agg(F.max("n").alias("n"))
-    aggs = [
-        F.percentile(F.when(F.col("column_name") == c, F.col("value")), F.lit(0.5), F.col("n")).alias(c)
-        for c in columns
-    ]
-    return current.agg(*aggs)
+    return medians_of_counts(current, columns)
 
 
 def clean_from_state(

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cabrisk.functions.quantiles import exact_median
+from cabrisk.functions.quantiles import exact_medians
 
 
 @pytest.mark.parametrize(
@@ -23,7 +23,7 @@ from cabrisk.functions.quantiles import exact_median
 )
 def test_small_cases(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = exact_median(df, "x", buckets=4).first().median
+    got = exact_medians(df, ["x"]).first().x
     want = df.agg(F.median("x")).first()[0]
     assert got == want
 
@@ -32,14 +32,13 @@ def test_many_distinct_values(spark):
     rng = random.Random(7)
     vals = [round(rng.lognormvariate(1, 1.2), 3) for _ in range(20001)] + [1.5] * 5000
     df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(8)
-    for buckets in (2, 16, 256):
-        got = exact_median(df, "x", buckets=buckets).first().median
-        assert got == df.agg(F.median("x")).first()[0]
+    got = exact_medians(df.withColumn("y", -F.col("x")), ["x", "y"]).first()
+    assert got.x == -got.y == df.agg(F.median("x")).first()[0]
 
 
 def test_no_values(spark):
     df = spark.createDataFrame([(None,)], "x double")
-    assert exact_median(df, "x").first().median is None
+    assert exact_medians(df, ["x"]).first().x is None
 
 
 def test_matches_imputation_medians(spark, tables):
@@ -47,15 +46,4 @@ def test_matches_imputation_medians(spark, tables):
 
     run = queries._t(spark, tables).cleaning
     for c in ("passenger_count", "trip_distance"):
-        assert exact_median(run.complete, c).first().median == run.medians.first()[c]
-
-
-def test_cleaning_with_distributed_medians(spark, tiny_tables):
-    from cabrisk.operators import cleaning
-
-    from cabrisk.plans import queries
-
-    t = queries._t(spark, tiny_tables)
-    a = cleaning.clean(t.raw_trips, t.lookup).clean
-    b = cleaning.clean(t.raw_trips, t.lookup, distributed_medians=True).clean
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        assert run.medians.first()[c] == run.complete.agg(F.median(F.col(c).cast("double"))).first()[0]
