@@ -59,11 +59,6 @@ def parse_timestamp(c: Column) -> Column:
     return timestamp_from_present(present_text(c))
 
 
-def unreadable(raw: Column, parsed: Column) -> Column:
-    """True when a value is present but could not be read."""
-    return present_text(raw).isNotNull() & parsed.isNull()
-
-
 def whole_seconds(ts: Column) -> Column:
     """Drop the fraction of a second from a TIMESTAMP_NTZ without any time-zone step."""
     sec = F.extract(F.lit("SECOND"), ts)

@@ -57,11 +57,6 @@ def div_round(num: Column, den: Column, scale: int, mode: str = "half_up") -> Co
     return F.when(d > 0, value)
 
 
-def decimal_half_up(c: Column, scale: int) -> Column:
-    """Half-up rounding of an exact decimal (Spark's ``round`` on decimals is half-up)."""
-    return F.round(c, scale)
-
-
 def double_half_up(c: Column, scale: int) -> Column:
     """Half-up rounding of a floating-point aggregate such as a standard deviation."""
     return F.round(c.cast("decimal(38,12)"), scale)

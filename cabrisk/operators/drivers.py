@@ -227,6 +227,31 @@ def stored_driver_report(scores: DataFrame, valid_ops: DataFrame) -> DataFrame:
     )
 
 
+def driver_report_for_id(driver_id: int, accounts: DataFrame, report: DataFrame) -> DataFrame:
+    """One row for one id: its stored report, or why there is none, and which ids exist."""
+    if driver_id is None:
+        raise ValueError("a driver id is needed")
+    ids = accounts.agg(
+        F.min("user_id").cast("bigint").alias("min_id"),
+        F.max("user_id").cast("bigint").alias("max_id"),
+        F.count(F.lit(1)).cast("bigint").alias("drivers"),
+        F.max(F.when(F.col("user_id") == driver_id, F.struct("user_name"))).alias("_account"),
+    ).withColumn("driver_id", F.lit(driver_id).cast("bigint"))
+    own = report.where(F.col("driver_id") == driver_id).drop("name")
+    found = F.col("_account").isNotNull()
+    no_report = F.when(
+        found, F.format_string("%s has no recorded trips yet, so there is no score.", F.col("_account.user_name"))
+    ).otherwise(F.format_string("No driver has id %d; ids run from %d to %d.", "driver_id", "min_id", "max_id"))
+    return ids.join(own, "driver_id", "left").select(
+        "driver_id",
+        found.alias("found"),
+        F.col("_account.user_name").alias("name"),
+        *("zones", "hours", "total_trips", "score", "risk_level", "min_id", "max_id", "drivers"),
+        F.coalesce("message", no_report).alias("message"),
+        "explanation",
+    )
+
+
 def risk_level_distribution(spark, scores: DataFrame) -> DataFrame:
     """Drivers per risk level, NULL scores as 'Unscored'; always five rows."""
     order = [label for _, label in config.SCORE_LEVELS] + [config.TOP_SCORE_LEVEL, "Unscored"]

@@ -37,6 +37,8 @@ ISSUE_LABELS = (
     ("bad_duration", "trip_duration", "Invalid duration"),
 )
 
+STAGES = ("integration", "missing_values", "duplicates", "outliers", "normalization")
+
 # Raw column name behind each helper key column of the text export.
 KEY_FIELD_NAMES = {"_pickup_key": "tpep_pickup_datetime", "_dropoff_key": "tpep_dropoff_datetime"}
 
@@ -96,7 +98,7 @@ def stage_counts(counts: DataFrame) -> DataFrame:
                 removed[name].alias("rows_removed"),
                 remaining[name].alias("rows_remaining"),
             )
-            for i, (name, _) in enumerate(STAGES)
+            for i, name in enumerate(STAGES)
         ]
     )
     return counts.select(F.inline(rows)).select(

@@ -15,6 +15,7 @@ from cabrisk import config
 from cabrisk.operators import cleaning, dimensions, drivers, loading, lookups, metrics, quality, text_feed
 from cabrisk.plans.inputs import TripRiskTables, table_path
 from cabrisk.sources.ordinal import row_ordinal as _row_ordinal
+from cabrisk.sources.trips import scan_unnumbered_trips
 
 # The dashboard opens on this hour, and the airport loop is this lookup location.
 DASHBOARD_HOUR = 17
@@ -39,6 +40,12 @@ def clean_trips_from_text(spark, tables_dir) -> DataFrame:
     return _t(spark, tables_dir).text_cleaning.clean
 
 
+def clean_unnumbered_trips(spark, tables_dir) -> DataFrame:
+    """Trips cleaned as from an ordinary file: of repeated trips the first in file order stays."""
+    raw = scan_unnumbered_trips(spark, table_path(tables_dir, "trip_records"))
+    return cleaning.clean(raw, _t(spark, tables_dir).lookup).clean.withColumnRenamed("src_row", "file_row")
+
+
 def source_profile(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     return quality.source_profile(t.raw_trips, t.lookup)
@@ -311,6 +318,12 @@ def stored_driver_report(spark, tables_dir) -> DataFrame:
     return drivers.stored_driver_report(t.stored_scores, t.valid_operations)
 
 
+def driver_report_for_id(spark, tables_dir, driver_id: int = SAMPLE_DRIVER) -> DataFrame:
+    """The stored report of one driver, or the ids that exist if there is no such driver."""
+    t = _t(spark, tables_dir)
+    return drivers.driver_report_for_id(driver_id, t.accounts, stored_driver_report(spark, tables_dir))
+
+
 def stored_vs_current_cell_risk(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     return drivers.stored_vs_current_cell_risk(t.valid_operations, t.metrics)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from cabrisk import config
 from cabrisk.functions.parsing import nan_to_null
+from cabrisk.sources.ordinal import row_ordinal
 
 # The all-text export: a row number, then every value as text.
 TEXT_FEED_SCHEMA = T.StructType(
@@ -67,20 +68,21 @@ def scan_trips_parquet(spark: SparkSession, path: str) -> DataFrame:
     return nan_as_null(df)
 
 
-def scan_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Raw trips from CSV with a header; types are inferred only when no schema is given."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    require_columns(df, config.REQUIRED_TRIP_COLUMNS + ("src_row",), path)
-    return nan_as_null(df)
+def scan_unnumbered_trips(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Trips of ordinary Parquet or CSV files, numbered in file order as ``src_row``.
 
-
-def scan_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet when the path says so, otherwise CSV."""
+    A row number that the files may have is ignored.  CSV files have a header;
+    their types are inferred only when no schema is given.
+    """
     if path.rstrip("/").endswith(".parquet"):
-        return scan_trips_parquet(spark, path)
-    return scan_trips_csv(spark, path)
+        scan = spark.read.parquet(path)
+    else:
+        reader = spark.read.option("header", True)
+        scan = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
+    require_columns(scan, config.REQUIRED_TRIP_COLUMNS, path)
+    rows = row_ordinal(scan, "_file_row")
+    others = [c for c in scan.columns if c != "src_row"]
+    return nan_as_null(rows.select(F.col("_file_row").alias("src_row"), *others))
 
 
 def scan_trip_feed_text(spark: SparkSession, path: str) -> DataFrame:

@@ -139,16 +139,6 @@ def start_text_feed_parse(
     return _start(raw, write, checkpoint, "append")
 
 
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """All epoch folders of a foreachBatch table; empty with ``schema`` when nothing has landed."""
-    try:
-        return spark.read.parquet(path).drop("epoch")
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-
-
 # -- first delivery of each trip ------------------------------------------------------
 
 
