@@ -29,7 +29,7 @@ BUCKETS, LONGEST = 2**18, 3
 #: Passes over the sample, and the weight of an error.
 PASSES, COST = 20, 1.0
 #: Distinct words a worker remembers the shapes of.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 _KINDS = bytes.maketrans(
     bytes(range(256)),

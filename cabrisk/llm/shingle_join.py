@@ -35,24 +35,11 @@ BLOCK_SETS = 512
 #: Ratio of the largest to the smallest set size in a band.
 BAND = 1.4
 #: 64-bit words of a sketch.
-SKETCH_WORDS = 16
-#: Distinct words a worker remembers the digests of.
-REMEMBERED_WORDS = 400_000
+SKETCH_WORDS = 8
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
 
-class WordDigests(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = digest = xxhash.xxh3_64_intdigest(word)
-        return digest
-
-
-_DIGESTS = WordDigests()
-
-
 def mixed(numbers: np.ndarray) -> np.ndarray:
     """Numbers whose every bit depends on all bits of the given ones."""
     numbers = (numbers ^ (numbers >> np.uint64(32))) * _ODD[3]
@@ -63,7 +50,7 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
 def shingles(text: str | None, words: int) -> np.ndarray:
     """Digests of a text's distinct shingles, A-Z in lower case; of all its words if there are fewer."""
     found = (text or "").encode().lower().split()
-    digests = np.fromiter(map(_DIGESTS.__getitem__, found), np.uint64, len(found))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     size = min(words, len(found))
     if not size:
         return digests
