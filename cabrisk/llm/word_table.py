@@ -92,6 +92,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             for at in range(0, len(batch), 100):
                 part = batch.iloc[at : at + 100]
                 yield part.assign(data=[d if p < 0 else ids_of(encoder, d) for p, d in zip(part["part"], part["data"])])
+        encoder.known.clear()  # no other task meets these words
 
     def by_position(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("part")
