@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import itertools
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +43,34 @@ def _unsqueeze(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first seen."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def of(self, text: str | None) -> np.ndarray:
+        words = (text or "").encode().split()
+        return np.fromiter(map(self.__getitem__, words), np.uint32, len(words))
+
+
+def dealt_words(seen: Numbers, counts: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
+    """The words of each part, and the position of every number: its place in the part and the part.
+
+    Frequent words come first, so most positions are small numbers.
+    """
+    words = list(seen)
+    parts: list[list[bytes]] = [[] for _ in range(WORD_PARTS)]
+    places = np.zeros(len(words), np.uint32)
+    for number in np.argsort(-counts, kind="stable").tolist():
+        word = words[number]
+        p = zlib.crc32(word) % WORD_PARTS
+        places[number] = len(parts[p]) * WORD_PARTS + p
+        parts[p].append(word)
+    return places, parts
+
+
 def split_words(docs: DataFrame) -> DataFrame:
     """Runs of documents: a row with their texts as word positions (part -1), and their distinct words by part.
 
@@ -57,14 +84,12 @@ def split_words(docs: DataFrame) -> DataFrame:
             keys = iter([None if pd.isna(i) else int(i) for i in batch["doc_id"]])
             for texts in slices(batch["text"], RUN_CHARS):
                 run = next(runs)
-                words = [(t or "").encode().split() for t in texts]
-                parts: list[list[bytes]] = [[] for _ in range(WORD_PARTS)]
-                # Frequent words come first, so most positions are small numbers.
-                for w, _ in Counter(itertools.chain.from_iterable(words)).most_common():
-                    parts[zlib.crc32(w) % WORD_PARTS].append(w)
-                places = {w: i * WORD_PARTS + p for p, part in enumerate(parts) for i, w in enumerate(part)}
-                order = np.fromiter(map(places.__getitem__, itertools.chain.from_iterable(words)), np.uint32)
-                rows = [(run, -1, list(itertools.islice(keys, len(texts))), [len(w) for w in words], _squeeze(order))]
+                seen = Numbers()
+                numbers = [seen.of(text) for text in texts]
+                lengths = list(map(len, numbers))
+                order = np.concatenate(numbers)
+                places, parts = dealt_words(seen, np.bincount(order, minlength=len(seen)))
+                rows = [(run, -1, list(itertools.islice(keys, len(texts))), lengths, _squeeze(places[order]))]
                 rows += [(run, p, [], [], zstandard.compress(b" ".join(part))) for p, part in enumerate(parts) if part]
                 yield pd.DataFrame(rows, columns=["run", "part", "doc_ids", "lengths", "data"])
 
@@ -87,12 +112,17 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def words_to_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder.of(definition.value)
+        encoder, current = WordEncoder.of(definition.value), None
         for batch in batches:
             for at in range(0, len(batch), 100):
-                part = batch.iloc[at : at + 100]
-                yield part.assign(data=[d if p < 0 else ids_of(encoder, d) for p, d in zip(part["part"], part["data"])])
-        encoder.known.clear()  # no other task meets these words
+                rows, data = batch.iloc[at : at + 100], []
+                for part, words in zip(rows["part"], rows["data"]):
+                    if part != current:  # the parts come one after the other and share no words
+                        encoder.known.clear()
+                        current = part
+                    data.append(words if part < 0 else ids_of(encoder, words))
+                yield rows.assign(data=data)
+        encoder.known.clear()
 
     def by_position(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("part")
@@ -103,23 +133,26 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         counts = np.zeros(WORD_PARTS, np.int64)
         counts[[part.part for part in parts]] = [x[0] for x in found]
         places = _unsqueeze(texts.data)
-        order = (np.cumsum(counts) - counts)[places % WORD_PARTS] + places // WORD_PARTS
-        taken = lengths[order]
-        ends = np.cumsum(taken)
-        first = (np.cumsum(lengths) - lengths)[order]
-        whole = ids[np.repeat(first - (ends - taken), taken) + np.arange(taken.sum())].astype("<u4").tobytes()
-        # Ids before each text: those of the words before it.
-        marks = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(np.asarray(texts.lengths, np.int64))])]
+        firsts, before = np.cumsum(lengths) - lengths, np.cumsum(counts) - counts
+
+        def together(places: np.ndarray) -> bytes:
+            order = before[places % WORD_PARTS] + places // WORD_PARTS
+            taken = lengths[order]
+            shifts = firsts[order] - (np.cumsum(taken) - taken)
+            return ids[np.repeat(shifts, taken) + np.arange(taken.sum())].astype("<u4").tobytes()
+
+        ends = np.cumsum(np.asarray(texts.lengths, np.int64))
+        whole = [together(places[a:b]) for a, b in zip([0, *ends], ends)]
         return pd.DataFrame(
             {
                 "doc_id": pd.array([None if pd.isna(i) else int(i) for i in texts.doc_ids], "Int64"),
-                "n_tokens": np.diff(marks),
-                "ids": [whole[4 * a : 4 * b] for a, b in zip(marks, marks[1:])],
+                "n_tokens": [len(x) // 4 for x in whole],
+                "ids": whole,
             }
         )
 
     runs = split_words(docs)
-    dealt = runs.repartition(F.when(F.col("part") < 0, F.col("run")).otherwise(F.col("part")))
+    dealt = runs.repartition(F.when(F.col("part") < 0, F.col("run")).otherwise(F.col("part"))).sortWithinPartitions("part")
     return (
         dealt.mapInPandas(words_to_ids, runs.schema)
         .groupBy("run")
