@@ -34,6 +34,8 @@ from cabrisk.session import run_dir
 BLOCK_SETS = 512
 #: Ratio of the largest to the smallest set size in a band.
 BAND = 1.4
+#: Parts beyond those needed, for each element in which sets may differ.
+SPARE_PARTS = 0.08
 #: 64-bit words of a sketch.
 SKETCH_WORDS = 8
 
@@ -72,14 +74,19 @@ def sketch(elements: np.ndarray) -> bytes:
 
 
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """What a set shares with every set that is similar by ``percent`` or more and not equal."""
+    """What a set shares with every set that is similar by ``percent`` or more and not equal.
+
+    Similar sets agree in one more part than there are spare ones.  So a set with no
+    more empty signatures than that shares another one too and can leave them out.
+    """
     n, out = len(elements), []
     band = math.floor(math.log(n, BAND))
     while BAND**band <= n * 100 / percent + 1e-9:
         largest = math.floor(BAND ** (band + 1) + 1e-9)
         differ = 2 * largest * (100 - percent) // (100 + percent)
         if differ:
-            parts = (differ + 2) // 2
+            spare = math.ceil(differ * SPARE_PARTS)
+            parts = differ // 2 + 1 + spare
             own = mixed(elements + np.uint64(band + 1))
             subpart = (own % np.uint64(3 * parts)).astype(np.int64)
             order = np.argsort(subpart)
@@ -88,7 +95,10 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
             sums[subpart[order][first]] = np.add.reduceat(mixed(own)[order], first)
             sums = sums.reshape(parts, 3)
             place = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + np.uint64(band << 40)
-            out.append(mixed(np.roll(sums, 1, axis=1) * _ODD[0] + np.roll(sums, 2, axis=1) * _ODD[1] + mixed(place)).ravel())
+            own = mixed(np.roll(sums, 1, axis=1) * _ODD[0] + np.roll(sums, 2, axis=1) * _ODD[1] + mixed(place))
+            held = np.bincount(subpart, minlength=3 * parts).reshape(parts, 3)
+            empty = held.sum(axis=1, keepdims=True) == held
+            out.append(own[~empty] if empty.any(axis=1).sum() <= spare else own.ravel())
         band += 1
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
