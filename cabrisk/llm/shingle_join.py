@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from cabrisk.llm.components import components
 from cabrisk.session import run_dir
 
-#: Sets compared at once in a block.
-BLOCK_SETS = 512
+#: Sets compared at once in a block, and sketches, which are far smaller.
+BLOCK_SETS, BLOCK_SKETCHES = 512, 4096
 #: Ratio of the largest to the smallest set size in a band.
 BAND = 1.4
 #: Parts beyond those needed, for each element in which sets may differ.
@@ -147,13 +147,23 @@ def exact_links(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return forest(near, len(rows))
 
 
-def links_in_groups(members: DataFrame, find: Callable[[pd.DataFrame, int], list[tuple[int, int]]], percent: int) -> DataFrame:
-    """Links (a, b) that ``find`` sees among the members (key, n, content) of each group."""
+def links_in_groups(
+    members: DataFrame,
+    contents: DataFrame,
+    find: Callable[[pd.DataFrame, int], list[tuple[int, int]]],
+    percent: int,
+    block_sets: int,
+) -> DataFrame:
+    """Links (a, b) that ``find`` sees among the members (group, key) of each group, by their contents (key, n, content).
+
+    Blocks are dealt before the contents join them, so these are shuffled for a comparison only.
+    """
     counts = members.groupBy("group").agg(F.count("*").alias("m")).filter("m > 1")
-    blocks = F.ceil(F.col("m") / BLOCK_SETS)
+    blocks = F.ceil(F.col("m") / block_sets)
     own = F.pmod(F.xxhash64("key"), blocks)
     pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
-    dealt = members.join(counts, "group").withColumn("blocks", F.explode(pairs)).withColumn("at", F.xxhash64("group", "blocks"))
+    dealt = members.join(counts, "group").select("group", "key", F.explode(pairs).alias("blocks"))
+    dealt = dealt.select("key", F.xxhash64("group", "blocks").alias("at")).join(contents, "key")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches):
@@ -217,16 +227,18 @@ def similar_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
     groups = signed.filter(F.col("group") != F.col("other")).select("group", "key").distinct()
     groups.write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-    likely = components(links_in_groups(groups.join(sketches, "key"), sketched_links, percent))
+    likely = components(links_in_groups(groups, sketches.select("key", "n", "content"), sketched_links, percent, BLOCK_SKETCHES))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t, words) for t in batch["text"]]
-            yield pd.DataFrame({"group": batch["group"], "key": batch["key"], "n": list(map(len, sets)), "content": [s.tobytes() for s in sets]})
+            found = pd.DataFrame({"key": list(map(set_key, sets)), "n": list(map(len, sets)), "content": [s.tobytes() for s in sets]})
+            yield found[found["key"] == batch["key"]]  # rows that repeat an id can have other texts
 
-    chosen = likely.select(F.col("node").alias("key"), F.col("root").alias("group")).join(sketches.select("key", "doc_id"), "key")
-    members = texts.join(chosen, "doc_id").mapInPandas(collect, "group bigint, key bigint, n bigint, content binary")
-    linked = components(links_in_groups(members, exact_links, percent))
+    members = likely.select(F.col("node").alias("key"), F.col("root").alias("group"))
+    chosen = members.join(sketches.select("key", "doc_id"), "key").select("key", "doc_id")
+    contents = texts.join(chosen, "doc_id").mapInPandas(collect, "key bigint, n bigint, content binary").dropDuplicates(["key"])
+    linked = components(links_in_groups(members, contents, exact_links, percent, BLOCK_SETS))
 
     placed = sets.select("doc_id", "n", "key").join(linked.withColumnRenamed("node", "key"), "key", "left")
     placed = placed.withColumn("root", F.coalesce("root", "key"))
