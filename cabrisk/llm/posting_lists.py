@@ -3,8 +3,9 @@
 A bounded sample is halved again and again into clusters of equal size; their
 centres head the posting lists.  A vector near a border stands in several lists.
 The centres are linked to their neighbours in a graph, which every task holds in
-memory and walks to find the lists near a vector.  A query looks into the lists
-whose centres are not much farther than the nearest one.
+memory and walks to find the lists near a vector.  How many lists a query looks
+into depends on the table: some queries are answered by comparing all vectors, and
+the others look into as many lists as those needed to find nearly all neighbours.
 
 Copies of one vector are kept only as far as an answer can hold them, which loses
 nothing.  Vectors that are null, zero, or hold null or non-finite components take
@@ -15,10 +16,12 @@ table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +33,8 @@ SAMPLE = 20_000
 LIST_ROWS, MOST_LISTS = 400, 2048
 #: Lists a vector stands in at most, and how much farther than the nearest one their centres may be.
 COPIES, BORDER = 4, 1.1
-#: Lists a query looks into at most, and how much farther than the nearest one their centres may be.
-LOOKS, REACH = 96, 1.6
+#: Queries that are answered by comparing all vectors, and the share of their neighbours that the lists must hold.
+TRIALS, FOUND = 200, 0.95
 #: Links of a centre to its neighbours.
 LINKS = 16
 #: Rows of a list that one task searches.
@@ -62,6 +65,10 @@ class Centres:
         """Lists near each vector by a walk over the graph, nearest first, and the distances of their centres."""
         rows = np.arange(len(vectors))[:, None]
         count = min(count, len(self.points))
+        if 8 * count >= len(self.points):  # a walk past so many lists takes longer than comparing all
+            far = np.sqrt(squared_distances(vectors, self.points))
+            order = np.argsort(far, axis=1, kind="stable")[:, :count]
+            return order, far[rows, order]
 
         def distances(lists: np.ndarray) -> np.ndarray:
             return np.sqrt(((self.points[lists] - vectors[:, None, :]) ** 2).sum(axis=2))
@@ -100,9 +107,13 @@ class Centres:
             kept.append(np.array(own))
         return kept
 
-    def lists_for(self, queries: np.ndarray) -> list[np.ndarray]:
-        near, far = self.nearest(queries, LOOKS)
-        return [lists[d <= REACH * d[0]] for lists, d in zip(near, far)]
+    def places(self, queries: np.ndarray) -> np.ndarray:
+        """For each query the place of every list, the nearest at 0."""
+        return np.argsort(self.nearest(queries, len(self.points))[0], axis=1)
+
+
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.maximum((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T, 0)
 
 
 def halve(points: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +127,33 @@ def halve(points: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return part[order[:middle]], part[order[middle:]]
 
 
+def lists_needed(rows: DataFrame, queries: DataFrame, centres: Broadcast[Centres], k: int) -> int:
+    """Lists to look into so that they hold the share FOUND of the k nearest rows of some queries."""
+    trials = queries.orderBy(F.xxhash64("id"), "id").limit(TRIALS).toPandas()
+    if trials.empty:
+        return 1
+    ids, asked = trials["id"].to_numpy(), matrix(trials["vector"], np.float64)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places = centres.value.places(asked)
+        for batch in batches:
+            own, points = batch["id"].to_numpy(), matrix(batch["vector"], np.float64)
+            far = squared_distances(asked, points)
+            far[ids[:, None] == own] = np.inf
+            near = np.argsort(far, axis=1, kind="stable")[:, :k]
+            used = np.unique(near)
+            lists = dict(zip(used, centres.value.lists_of(points[used])))
+            found = [(ids[q], own[i], far[q, i], places[q, lists[i]].min()) for q, row in enumerate(near) for i in row]
+            found = pd.DataFrame(found, columns=["query_id", "vec_id", "score", "place"])
+            yield found[found["score"] < np.inf]
+
+    near = rows.mapInPandas(compare, "query_id bigint, vec_id bigint, score double, place bigint")
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    near = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    places = np.sort(near.select("place").toPandas()["place"].to_numpy())
+    return int(places[int(np.ceil(FOUND * len(places))) - 1]) + 1 if len(places) else 1
+
+
 def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """query_id, rank (from 1), vec_id and score (the distance) of the k nearest rows found for each query.
 
@@ -135,13 +173,15 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     lists = min(MOST_LISTS, max(1, rows.count() // LIST_ROWS), max(1, len(points) // 8))
     centres = spark.sparkContext.broadcast(Centres.fit(points, lists))
 
-    def assigned(choose: str):
+    looks = lists_needed(rows, queries, centres, k)
+
+    def assigned(choose: Callable[[np.ndarray], Iterable[np.ndarray]]):
         def assign(batches):
             for batch in batches:
                 for at in range(0, len(batch), 1024):
                     part = batch.iloc[at : at + 1024]
-                    found = getattr(centres.value, choose)(matrix(part["vector"], np.float64))
-                    yield part.assign(list=found).explode("list").astype({"list": "int64"})
+                    found = choose(matrix(part["vector"], np.float64))
+                    yield part.assign(list=list(found)).explode("list").astype({"list": "int64"})
 
         return assign
 
@@ -149,8 +189,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     copies = Window.partitionBy("vector").orderBy("id")
     distinct = rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).select("id", "vector")
     with_list = "id bigint, vector array<double>, list bigint"
-    stored = distinct.mapInPandas(assigned("lists_of"), with_list)
-    asked = queries.mapInPandas(assigned("lists_for"), with_list)
+    stored = distinct.mapInPandas(assigned(lambda vectors: centres.value.lists_of(vectors)), with_list)
+    asked = queries.mapInPandas(assigned(lambda vectors: centres.value.nearest(vectors, looks)[0]), with_list)
 
     # Long lists are searched in parts: at most one row for each list tells how many.
     sizes = stored.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))

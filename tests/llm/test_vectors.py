@@ -59,6 +59,21 @@ def test_neighbours_are_nearly_all_found(table, vectors):
     assert sorted(v for q, v in found if q == 0) == list(range(3000, 3010))
 
 
+def test_neighbours_are_found_in_many_lists(spark, monkeypatch):
+    # Short lists make a small table have as many as a large one.
+    monkeypatch.setattr(posting_lists, "LIST_ROWS", 8)
+    points = np.random.default_rng(2).normal(size=(8000, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(points)], SCHEMA).repartition(4)
+    rows = posting_lists.nearest_vectors(table, table.filter("id % 80 = 0"), k=10).collect()
+    found = {(r["query_id"], r["vec_id"]) for r in rows}
+    hits = 0
+    for q in range(0, 8000, 80):
+        far = ((points - points[q]) ** 2).sum(axis=1)
+        far[q] = np.inf
+        hits += sum((q, i) in found for i in np.argsort(far)[:10])
+    assert hits / 1000 >= 0.9
+
+
 def test_fewer_rows_than_asked_for_and_none(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0], ""), (2, [0.0, 2.0], ""), (3, [0.0, 0.0], "")], SCHEMA)
     near = posting_lists.nearest_vectors(few, few, k=10).collect()
