@@ -33,10 +33,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group with four fifths of their five-word shingles in common.
 
-    Rows that share an id stay or go together; those without one stay.
+    Rows with the same id and text count as one document, those with the same id and
+    another text as two.  Rows without an id stay.
     """
-    groups = shingle_join.similar_texts(docs, words=5, percent=80)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = shingle_join.similar_texts(keyed.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    keyed = keyed.filter(F.col("doc_id").isNotNull())
+    members = groups.join(keyed.select("_row", "doc_id").distinct(), "_row")
+    firsts = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    kept = keyed.join(firsts, "_row").dropDuplicates(["_row"]).select(docs.columns)
+    return kept.union(docs.filter(F.col("doc_id").isNull()))
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
