@@ -60,9 +60,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Says where every piece of every document lies in the training sequences."""
+    """Every piece of every document with its token ids and its place in the training sequences."""
     pieces = packing.token_pieces(docs, queries.SEQUENCE_TOKENS, queries.SEQUENCE_END_ID)
-    return packing.pack(pieces.drop("ids"), queries.SEQUENCE_TOKENS)
+    return packing.pack(pieces, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
