@@ -9,7 +9,7 @@ the others look into as many lists as those needed to find nearly all neighbours
 
 Copies of one vector are kept only as far as an answer can hold them, which loses
 nothing.  Vectors that are null, zero, or hold null or non-finite components take
-no part, nor do those of another length than the sample's first.  A row never
+no part, nor do those of another length than most.  A row never
 answers the query with its own id.  Equal distances rank by smaller id.  An empty
 table gives no rows.
 """
@@ -164,13 +164,13 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     rows, queries = (
         t.filter(usable).select("id", F.col("vector").cast("array<double>").alias("vector")) for t in (rows, queries)
     )
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["vector"]
-    if sample.empty:
+    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"))
+    usual = widths.orderBy(F.desc("n"), F.desc("width")).first()
+    if usual is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    width = len(sample[0])
-    rows, queries = (t.filter(F.size("vector") == width) for t in (rows, queries))
-    points = matrix(sample[sample.map(len) == width], np.float64)
-    lists = min(MOST_LISTS, max(1, rows.count() // LIST_ROWS), max(1, len(points) // 8))
+    rows, queries = (t.filter(F.size("vector") == usual["width"]) for t in (rows, queries))
+    points = matrix(rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["vector"], np.float64)
+    lists = min(MOST_LISTS, max(1, usual["n"] // LIST_ROWS), max(1, len(points) // 8))
     centres = spark.sparkContext.broadcast(Centres.fit(points, lists))
 
     looks = lists_needed(rows, queries, centres, k)

@@ -74,6 +74,16 @@ def test_neighbours_are_found_in_many_lists(spark, monkeypatch):
     assert hits / 1000 >= 0.9
 
 
+def test_vectors_of_an_unusual_length_take_no_part(spark):
+    # Made-up vectors, of which any single one may be cut short.
+    for short in range(4):
+        rows = [(i, [1.0, i + 1.0][: 1 if i == short else 2], "") for i in range(4)]
+        table = spark.createDataFrame(rows, SCHEMA)
+        near = posting_lists.nearest_vectors(table, table, k=10).collect()
+        whole = set(range(4)) - {short}
+        assert {(r["query_id"], r["vec_id"]) for r in near} == {(a, b) for a in whole for b in whole if a != b}
+
+
 def test_fewer_rows_than_asked_for_and_none(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0], ""), (2, [0.0, 2.0], ""), (3, [0.0, 0.0], "")], SCHEMA)
     near = posting_lists.nearest_vectors(few, few, k=10).collect()
