@@ -7,6 +7,7 @@ ids of a text are the ids of its words in order.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import filterfalse
 
@@ -45,6 +46,10 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
+def stays_letters(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or (word.lower().isalpha() and unicodedata.is_normalized("NFC", word)))
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids."""
 
@@ -64,7 +69,11 @@ class WordEncoder:
         return _ENCODERS[key]
 
     def learn(self, texts: Iterable[list[bytes]]) -> None:
-        """Encodes the words of the texts that are not known; plain letters apart from the marks that follow them."""
+        """Encodes the words of the texts that are not known; plain letters apart from the marks that follow them.
+
+        Only stems that stay letters when composed and in lower case are parted so: a
+        dotted capital I ends in a combining dot there, which the tokenizer joins to the mark.
+        """
         new: set[bytes] = set()
         for words in texts:
             new.update(filterfalse(self.known.__contains__, words))
@@ -78,7 +87,7 @@ class WordEncoder:
         for w, letters in zip(new, b" ".join(new).decode().split(" ")):
             if letters.isalpha():
                 plain.add(w)
-            elif letters.rstrip(MARKS).isalpha():
+            elif stays_letters(letters.rstrip(MARKS)):
                 stem = w.rstrip(MARKS.encode())
                 parted.append((w, stem, w[len(stem) :]))
             else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -48,6 +50,16 @@ def test_encoding_and_decoding(docs, tokenizer, expected):
     assert all(r["decoded"] == tokenizer.decode(expected[r["doc_id"]], skip_special_tokens=False) for r in rows)
 
 
+def test_words_like_the_library(tokenizer):
+    letters = "aZé\u0130ıßŞΣςñ\u0958\u0929אあ中\u1e9e\u0345\u0307\u0301'1²Ⅷ_.,;:!?-<>&\u00a0\u0085"
+    rng = random.Random(5)
+    texts = ["ŞİRKETİ. BELEDİYESİ, TARİHİ! İ", *("".join(rng.choices(letters + " " * 6, k=rng.randrange(1, 40))) for _ in range(20_000))]
+    encoded = word_ids.WordEncoder(tokenizer.to_str()).encode(texts)
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, own, e in zip(texts, encoded, expected) if numbers(own) != e.ids]
+    assert not wrong, wrong[:5]
+
+
 def test_repeated_rows_and_null_ids_each_give_a_row(spark):
     rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, None)], "doc_id bigint, text string")
     assert sorted(r["n_tokens"] for r in word_table.encode(rows).collect()) == [0, 2, 2, 2]
