@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrisk.llm import (
+    frequent_lines,
     host_reputation,
     inner_products,
     line_dedup,
@@ -130,3 +131,15 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that have nine tenths of their three-word shingles in common."""
     return shingle_join.similar_texts(table(spark, sf_dir, "documents"), words=3, percent=90)
+
+
+#: Documents that must have a line for it to go.
+FREQUENT_LINE_DOCS = 10
+
+
+def documents_without_frequent_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the lines that ten or more of them have: how many went, and a digest of the rest."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = frequent_lines.without_frequent_lines(docs, FREQUENT_LINE_DOCS)
+    kept = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
+    return found.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
