@@ -16,6 +16,7 @@ from cabrisk.llm import (
     secret_scan,
     shingle_join,
     token_blocks,
+    whitening,
     word_table,
 )
 from cabrisk.session import run_dir
@@ -143,3 +144,10 @@ def documents_without_frequent_lines(spark: SparkSession, sf_dir: str) -> DataFr
     found = frequent_lines.without_frequent_lines(docs, FREQUENT_LINE_DOCS)
     kept = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
     return found.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, in 256ths."""
+    vectors = table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = whitening.whiten(vectors, scale=256, components=4).withColumnRenamed("id", "vec_id")
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
