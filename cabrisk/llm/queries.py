@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrisk.llm import (
+    alignment,
     frequent_lines,
     host_reputation,
     inner_products,
@@ -151,3 +152,12 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = whitening.whiten(vectors, scale=256, components=4).withColumnRenamed("id", "vec_id")
     return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with how usual their links are."""
+    aligned = alignment.align(table(spark, sf_dir, "documents"))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    columns = ["doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"]
+    return counted.select(*columns)
