@@ -36,18 +36,27 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text in a run, and those aligned at a time.
 RUN_CHARS, SLICE_CHARS = 4_000_000, 500_000
 #: Stretches that a tokenizer remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+#: Characters of a stretch that is encoded together with others.
+JOINED_CHARS = 200
+#: How byte-level tokenizers of this kind part a text before they merge bytes.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Blanks at which neither tokenizer's tokens depend on what is on the other side.
 CUT = re.compile(r"(?<=[^ ]) (?=[^\s\u180e])")
 
+Encoder = Callable[[list[str]], list[list[int]]]
+
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, run bigint, links binary, pairs array<bigint>, times array<bigint>"
 
 
-def byte_pieces(definition: str) -> tuple[list[bytes], Callable[[list[str]], list[list[int]]]]:
-    """Each id's bytes in a byte-level tokenizer, and its encoder of texts, which puts a blank before each.
+def byte_pieces(definition: str) -> tuple[list[bytes], Encoder, Encoder]:
+    """Each id's bytes in a byte-level tokenizer, and two encoders of texts, which put a blank before each.
 
     Such a tokenizer spells bytes as characters: visible Latin-1 ones as themselves, the rest from code point 256 on.
+    The second encoder is several times faster, but can't take very long runs of white space.
     """
+    from tiktoken import Encoding
+
     tokenizer = load_tokenizer(definition)
     tokenizer.encode_special_tokens = True
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -55,10 +64,14 @@ def byte_pieces(definition: str) -> tuple[list[bytes], Callable[[list[str]], lis
     pieces = [b""] * tokenizer.get_vocab_size()
     for piece, i in tokenizer.get_vocab().items():
         pieces[i] = bytes(spelled[ord(c)] for c in piece)
-    return pieces, lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    special = tokenizer.get_added_tokens_decoder()
+    ranks = {piece: i for i, piece in enumerate(pieces) if i not in special}
+    fast = Encoding("ranks", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    return pieces, encode, lambda texts: [fast.encode_ordinary(" " + t) for t in texts]
 
 
-def text_pieces(model: bytes) -> tuple[list[bytes], Callable[[list[str]], list[list[int]]]]:
+def text_pieces(model: bytes) -> tuple[list[bytes], Encoder]:
     """Each id's bytes in a sentence piece model, and its encoder of texts, which puts a blank before each itself."""
     from sentencepiece import SentencePieceProcessor
 
@@ -73,8 +86,8 @@ def text_pieces(model: bytes) -> tuple[list[bytes], Callable[[list[str]], list[l
 class Side:
     """One of the tokenizers, which encodes each stretch between cuts once."""
 
-    def __init__(self, pieces: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
-        self.pieces, self.encode = pieces, encode
+    def __init__(self, pieces: list[bytes], encode: Encoder, encode_plain: Encoder | None = None):
+        self.pieces, self.encode, self.encode_plain = pieces, encode, encode_plain or encode
         self.lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         self.known: dict[str, bytes] = {}
         #: Stretches that the tokenizer changes.
@@ -85,14 +98,14 @@ class Side:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {s: self.known[s] for s in stretches if s in self.known}
             self.changed &= stretches
-        joined = [s for s in new if s and not s[0].isspace() and s[-1] != " "]
+        joined = [s for s in new if 0 < len(s) <= JOINED_CHARS and not s[0].isspace() and s[-1] != " "]
         for at in range(0, len(joined), 500):
             self.together(joined[at : at + 500])
         self.alone([s for s in new if s not in self.known])
 
     def together(self, stretches: list[str]) -> None:
         """Encodes stretches as one text, unless the tokenizer changes it."""
-        (found,) = self.encode([" ".join(stretches)])
+        (found,) = self.encode_plain([" ".join(stretches)])
         ids = np.array(found, "<u4")
         sizes = np.fromiter((len(s.encode()) + 1 for s in stretches), np.int64, len(stretches))
         ends, wanted = np.cumsum(self.lengths[ids]), np.cumsum(sizes)

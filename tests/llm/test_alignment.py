@@ -11,14 +11,14 @@ from cabrisk.llm import alignment, word_ids
 
 # Made-up texts: null, empty, white space of all kinds, special tokens, odd letters and text that a tokenizer changes.
 TEXTS = [None, "", " ", "a", "  two  blanks \n and\n\n \nlines ", "Hello, World! <|endoftext|> </s> <0x41> 12345", "É é  ﬁ \x1c \x85x 中文 ᠎ y"]
-TEXTS += ["a ▁ b", "tab\tand \t tab", "   é   ş  中", "Hello, World!", "Hello, World!", "word " * 3000 + "end.", "unbroken" * 3000]
+TEXTS += ["a ▁ b", "tab\tand \t tab", "   é   ş  中", "Hello, World!", "Hello, World!", "word " * 3000 + "end.", "unbroken" * 3000, "a" + " \n" * 600]
 
 
 def plain(texts):
     """(n_a, n_b, groups, links) of every text, from whole texts and all byte ranges."""
     with open(word_ids.tokenizer_file(name=alignment.BYTE_TOKENIZER), encoding="utf-8") as f:
         definition = f.read()
-    pieces_a, _ = alignment.byte_pieces(definition)
+    pieces_a, *_ = alignment.byte_pieces(definition)
     tokenizer = word_ids.load_tokenizer(definition)
     tokenizer.encode_special_tokens = True
     processor = SentencePieceProcessor(model_file=word_ids.tokenizer_file(name=alignment.PIECE_TOKENIZER))
