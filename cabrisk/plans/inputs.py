@@ -1,8 +1,8 @@
 """The lazily built frames of one tables folder.
 
-:class:`TripRiskTables` reads the five raw inputs from a folder of Parquet files
-(``trip_records``, ``trip_feed_text``, ``zone_lookup``, ``driver_accounts``,
-``work_history``) and derives every intermediate frame on first use.  Nothing
+:class:`TripRiskTables` reads the raw inputs from a folder of Parquet files
+(``trip_records``, ``trip_corrections``, ``trip_drivers``, ``trip_feed_text``,
+``zone_lookup``, ``driver_accounts``, ``work_history``) and derives every intermediate frame on first use.  Nothing
 runs until an action is called on a returned frame; frames used by several
 outputs are defined once, so one query plan can reuse their exchanges.
 """
@@ -33,10 +33,13 @@ class TripRiskTables:
         spark: SparkSession,
         tables_dir: str,
         rules: CleaningRules = config.DEFAULT_RULES,
+        raw_trips: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.rules = rules
+        if raw_trips is not None:
+            self.raw_trips = raw_trips
 
     # -- raw inputs -------------------------------------------------------
     @cached_property
@@ -59,6 +62,16 @@ class TripRiskTables:
     def history(self) -> DataFrame:
         return driver_sources.scan_work_history(self.spark, table_path(self.tables_dir, "work_history"))
 
+    @cached_property
+    def corrected_trips(self) -> DataFrame:
+        """Raw trips with later corrections in place of the rows they replace."""
+        sent_later = trip_sources.scan_trips_parquet(self.spark, table_path(self.tables_dir, "trip_corrections"))
+        return trip_sources.replace_rows(self.raw_trips, sent_later)
+
+    @cached_property
+    def trip_drivers(self) -> DataFrame:
+        return driver_sources.scan_trip_drivers(self.spark, table_path(self.tables_dir, "trip_drivers"))
+
     # -- dimensions -------------------------------------------------------
     @cached_property
     def zones(self) -> DataFrame:

@@ -329,6 +329,41 @@ def stored_vs_current_cell_risk(spark, tables_dir) -> DataFrame:
     return drivers.stored_vs_current_cell_risk(t.valid_operations, t.metrics)
 
 
+# -- driver accounts by their own trips ---------------------------------------------
+
+
+def account_scores_from_trips(spark, tables_dir) -> DataFrame:
+    """Every driver account scored by the trips that name it as their driver.
+
+    Zoned trips and drivers are stored in buckets by trip, and the accounts' operations
+    as a table of their own.
+    """
+    from uuid import uuid4
+
+    from cabrisk.operators import accounts
+    from cabrisk.session import run_dir
+
+    t = _t(spark, tables_dir)
+    folder, run = run_dir(spark, "account_scores"), uuid4().hex
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    named = t.trip_drivers.select((F.col("src_row") + 1).alias("trip_id"), "driver_id")
+    zoned = accounts.store_by_trip(t.zoned, f"zoned_trips_{run}", f"{folder}/zoned_trips", buckets)
+    named = accounts.store_by_trip(named, f"trip_drivers_{run}", f"{folder}/trip_drivers", buckets)
+    grid = metrics.zone_hourly_metrics(zoned, t.zones)
+    accounts.account_operations(zoned, named, t.accounts, grid).write.parquet(f"{folder}/operations")
+    return accounts.account_scores(t.accounts, spark.read.parquet(f"{folder}/operations"))
+
+
+def repaired_work_history(spark, tables_dir) -> DataFrame:
+    """The stored driver history with repeated operations merged and current risks; unusable rows are stored apart."""
+    from cabrisk.operators import accounts
+    from cabrisk.session import run_dir
+
+    t = _t(spark, tables_dir)
+    usable, _ = accounts.split_history(t.history, t.accounts, t.zones, run_dir(spark, "work_history"))
+    return accounts.repaired_history(usable, t.metrics)
+
+
 # -- files and table sets -----------------------------------------------------
 
 
@@ -340,6 +375,21 @@ def nightly_refresh(spark, tables_dir) -> DataFrame:
     return refresh(spark, tables_dir, run_dir(spark, "nightly_refresh"))
 
 
+def refresh_diff(spark, tables_dir) -> DataFrame:
+    """What corrected, cancelled and late trips change in every refreshed table.
+
+    Refreshes all tables from the raw trips, then again with the corrections in place.
+    """
+    from cabrisk.plans import refresh
+    from cabrisk.session import run_dir
+    from cabrisk.sources.sinks import TableSet
+
+    root = run_dir(spark, "refresh_diff")
+    refresh.nightly_refresh(spark, tables_dir, root)
+    refresh.nightly_refresh(spark, tables_dir, root, raw_trips=_t(spark, tables_dir).corrected_trips)
+    return refresh.refresh_diff(TableSet(spark, root))
+
+
 def clean_trips_csv_roundtrip(spark, tables_dir) -> DataFrame:
     """Clean trips written as CSV with a header, then read back with their own schema."""
     from cabrisk.session import run_dir

@@ -529,6 +529,27 @@ SELECT v.id, v.driver_id, v.zone_id, v.hour, v.avg_risk_in_zone,
        coalesce(v.avg_risk_in_zone > 1, false) AS scale_suspect
 FROM valid v LEFT JOIN metrics m ON m.zone_id = v.zone_id AND m.hour = v.hour"""
 
+ACCOUNT_SCORES_FROM_TRIPS_SQL = _G + """,
+driven AS (SELECT d.driver_id, z.zone_id, z.hour, m.r_h AS r4
+           FROM zoned z JOIN trip_drivers d ON z.trip_id = d.src_row + 1
+           JOIN metrics m ON m.zone_id = z.zone_id AND m.hour = z.hour),
+work AS (SELECT driver_id, count(DISTINCT zone_id) AS zones, count(DISTINCT hour) AS hours, count(*) AS t,
+                7 * sum(CAST(r4 AS HUGEINT)) AS s, 10 * count(*) AS n
+         FROM driven GROUP BY driver_id),
+rounded AS (SELECT *, 1000 + s // n + CASE WHEN 2 * (s % n) > n THEN 1 WHEN 2 * (s % n) = n THEN (s // n) % 2 ELSE 0 END AS h
+            FROM work),
+scored AS (SELECT a.user_id AS driver_id, a.user_name, coalesce(zones, 0) AS zones, coalesce(hours, 0) AS hours,
+                  coalesce(t, 0) AS trips_scored, CAST(least(h, 8000) / 100 AS DECIMAL(10,2)) AS score
+           FROM driver_accounts a LEFT JOIN rounded r ON r.driver_id = a.user_id)
+SELECT *, CASE WHEN score IS NULL THEN NULL WHEN score < 25 THEN 'Low' WHEN score < 45 THEN 'Medium'
+               WHEN score < 65 THEN 'High' ELSE 'Very High' END AS risk_level FROM scored"""
+
+REPAIRED_WORK_HISTORY_SQL = _G + """
+SELECT w.driver_id, w.zone_id, w.hour, sum(coalesce(trips_in_period, 0)) AS trips_in_period,
+       CAST(any_value(m.r_h) / 10000 AS DECIMAL(10,4)) AS avg_risk_in_zone, count(*) AS merged_rows
+FROM work_history w JOIN metrics m ON m.zone_id = w.zone_id AND m.hour = w.hour
+WHERE driver_id IN (SELECT user_id FROM driver_accounts) GROUP BY ALL"""
+
 RULE_HITS_BY_PICKUP_ZONE_SQL = _G + """,
 hits AS (
   SELECT PULocationID, rule FROM flagged2,
@@ -651,6 +672,8 @@ REFERENCE_SQL = {
     "stored_history_driver_scores": STORED_HISTORY_DRIVER_SCORES_SQL,
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
     "stored_vs_current_cell_risk": STORED_VS_CURRENT_CELL_RISK_SQL,
+    "account_scores_from_trips": ACCOUNT_SCORES_FROM_TRIPS_SQL,
+    "repaired_work_history": REPAIRED_WORK_HISTORY_SQL,
     "rule_hits_by_pickup_zone": RULE_HITS_BY_PICKUP_ZONE_SQL,
     "what_if_cleaning_bounds": WHAT_IF_CLEANING_BOUNDS_SQL,
     "clean_trips_from_text": CLEAN_TRIPS_FROM_TEXT_SQL,

@@ -6,32 +6,38 @@ figures, the derived drivers and their operations, and writes the clean-trip
 CSV and the audit document.  Each table is written once and read back, so
 every later step starts from stored rows rather than recomputing the chain;
 the heavy pass over the raw trips (deduplication and rule flags) happens once.
-The set becomes visible only when its commit record is written.
+The set becomes visible only when its commit record is written.  Rows are counted
+while they are written; rows that the trip table cannot hold are reported in the
+commit record, and the first of them in ``_rejected_trips``.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabrisk import config
-from cabrisk.operators import cleaning, dimensions, drivers, loading, metrics, quality
+from cabrisk.operators import changes, cleaning, dimensions, drivers, loading, metrics, quality
 from cabrisk.plans.inputs import TripRiskTables
-from cabrisk.sources.sinks import TableSet, new_run_id, write_audit_json, write_clean_csv
+from cabrisk.sources.sinks import TableSet, write_audit_json, write_clean_csv
 
-TABLES = (
-    "trip",
-    "zone",
-    "location",
-    "drivers",
-    "driver_operations",
-    "zone_hourly_metrics",
-    "zone_hourly_risk",
-    "zone_hourly_details",
-    "overview_metrics",
-)
+# Every table with the columns that identify its rows; the headline figures are one row.
+TABLES = {
+    "trip": ["trip_id"],
+    "zone": ["zone_id"],
+    "location": ["loc_id"],
+    "drivers": ["driver_id"],
+    "driver_operations": ["driver_id", "zone_id", "hour"],
+    "zone_hourly_metrics": ["zone_id", "hour"],
+    "zone_hourly_risk": ["zone_id", "hour"],
+    "zone_hourly_details": ["zone_id", "hour"],
+    "overview_metrics": [],
+}
+# When a run took place is no difference between runs.
+REFRESH_TIME = "last_updated"
 
 
 def nightly_refresh(
@@ -40,26 +46,35 @@ def nightly_refresh(
     out_root: str,
     refreshed_at: datetime | None = None,
     rules: config.CleaningRules = config.DEFAULT_RULES,
+    raw_trips: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild all nine tables under ``out_root`` and return ``(table_name, row_count)``."""
+    """Rebuild all nine tables under ``out_root`` and return ``(table_name, row_count)``.
+
+    ``raw_trips`` takes the place of the folder's ``trip_records``.
+    """
     refreshed_at = refreshed_at or rules.as_of
-    t = TripRiskTables(spark, tables_dir, rules)
+    t = TripRiskTables(spark, tables_dir, rules, raw_trips)
     store = TableSet(spark, out_root)
-    run_id = new_run_id()
+    run_id = store.begin()
     run = t.cleaning
 
     flagged = store.write(run_id, "_flagged_trips", run.flagged)
     clean = cleaning.normalize(flagged.where(~F.col("removed")), run.output_columns)
     write_clean_csv(clean, store.run_path(run_id, "_clean_trips_csv"))
 
-    trip = store.write(run_id, "trip", loading.load_trip_table(clean))
+    loaded = Observation()
+    seen = clean.observe(loaded, F.count_if(~loading.loadable()).alias("rejected"))
+    trip = store.write(run_id, "trip", loading.load_trip_table(seen))
+    rejected = loaded.get["rejected"]
+    if rejected:
+        store.write(run_id, "_rejected_trips", loading.load_rejects(clean))
     zones = store.write(run_id, "zone", t.zones)
     locations = store.write(run_id, "location", dimensions.location_dimension(t.lookup, zones))
     zoned = metrics.trips_with_zone(trip, locations)
     grid = store.write(run_id, "zone_hourly_metrics", metrics.zone_hourly_metrics(zoned, zones))
     store.write(run_id, "zone_hourly_risk", metrics.zone_hourly_risk(grid))
     store.write(run_id, "zone_hourly_details", metrics.zone_hourly_details(grid))
-    kpis = metrics.overview(trip, grid).withColumn("last_updated", F.lit(refreshed_at).cast("timestamp"))
+    kpis = metrics.overview(trip, grid).withColumn(REFRESH_TIME, F.lit(refreshed_at).cast("timestamp"))
     store.write(run_id, "overview_metrics", kpis)
     derived = store.write(run_id, "drivers", dimensions.driver_dimension(trip))
     store.write(run_id, "driver_operations", drivers.seed_driver_operations(trip, locations, grid, derived))
@@ -73,11 +88,24 @@ def nightly_refresh(
     )
     write_audit_json(doc, store.run_path(run_id, "_audit_document"))
 
-    counts = {name: spark.read.parquet(store.run_path(run_id, name)).count() for name in TABLES}
-    record = store.commit(run_id, counts, refreshed_at)
+    record = store.commit(run_id, TABLES, refreshed_at, rejected)
     return record.select("table_name", "row_count")
 
 
+def refresh_diff(store: TableSet) -> DataFrame:
+    """Rows added, removed and changed in every table between the last two committed runs."""
+    runs = store.committed_runs(2)
+    if len(runs) < 2:
+        raise ValueError(f"two committed runs are needed under {store.root}")
+    later, earlier = runs
+    found = [
+        changes.count_changes(store.read(name, earlier).drop(REFRESH_TIME), store.read(name, later).drop(REFRESH_TIME), key)
+        .select(F.lit(name).alias("table_name"), "*")
+        for name, key in TABLES.items()
+    ]
+    return reduce(DataFrame.unionAll, found)
+
+
 def _stored_run(run: cleaning.CleaningRun, flagged: DataFrame, clean: DataFrame) -> cleaning.CleaningRun:
     """The run with its flagged and clean frames replaced by their stored copies."""
     return cleaning.CleaningRun(

@@ -27,3 +27,8 @@ def scan_work_history(spark: SparkSession, path: str) -> DataFrame:
         F.col("trips_in_period").cast("bigint").alias("trips_in_period"),
         F.col("avg_risk_in_zone").cast("decimal(10,4)").alias("avg_risk_in_zone"),
     )
+
+
+def scan_trip_drivers(spark: SparkSession, path: str) -> DataFrame:
+    """Who drove a raw trip: ``src_row, driver_id``."""
+    return spark.read.parquet(path).select(F.col("src_row").cast("bigint"), F.col("driver_id").cast("bigint"))

@@ -68,16 +68,25 @@ def scan_trips_parquet(spark: SparkSession, path: str) -> DataFrame:
     return nan_as_null(df)
 
 
-def scan_unnumbered_trips(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def replace_rows(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """All ``corrections``, and the trips whose ``src_row`` none of them has."""
+    replaced = corrections.select("src_row").distinct()
+    return trips.join(replaced, "src_row", "left_anti").select(trips.columns).unionByName(corrections)
+
+
+def scan_unnumbered_trips(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Trips of ordinary Parquet or CSV files, numbered in file order as ``src_row``.
 
     A row number that the files may have is ignored.  CSV files have a header;
-    their types are inferred only when no schema is given.
+    their types are inferred only when no schema is given.  Set ``line_breaks`` if
+    quoted texts may hold some: each file is then read by one task.
     """
     if path.rstrip("/").endswith(".parquet"):
         scan = spark.read.parquet(path)
     else:
-        reader = spark.read.option("header", True)
+        reader = spark.read.options(header=True, multiLine=line_breaks)
         scan = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
     require_columns(scan, config.REQUIRED_TRIP_COLUMNS, path)
     rows = row_ordinal(scan, "_file_row")

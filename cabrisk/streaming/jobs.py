@@ -16,7 +16,7 @@ from cabrisk import config
 from cabrisk.operators import dimensions, loading, metrics
 from cabrisk.plans.inputs import table_path
 from cabrisk.session import run_dir
-from cabrisk.sources.sinks import TableSet, new_run_id
+from cabrisk.sources.sinks import TableSet
 from cabrisk.sources.trips import scan_zone_lookup
 from cabrisk.streaming import trips as st
 
@@ -50,9 +50,9 @@ def streaming_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     first, medians, columns = stream_clean_state(spark, trips, base, _trip_schema(spark, tables_dir))
     clean = st.clean_from_state(first, medians, lookup, columns)
     store = TableSet(spark, f"{base}/published")
-    run_id = new_run_id()
+    run_id = store.begin()
     written = store.write(run_id, "clean_trips", clean)
-    store.commit(run_id, {"clean_trips": written.count()}, config.DEFAULT_RULES.as_of)
+    store.commit(run_id, ["clean_trips"], config.DEFAULT_RULES.as_of)
     return store.read("clean_trips")
 
 

@@ -47,6 +47,35 @@ def test_uncommitted_run_is_invisible(spark, tiny_tables, scratch_dir):
     assert store.read("trip").count() == before
 
 
+def test_expired_runs(spark, scratch_dir):
+    store = TableSet(spark, f"{scratch_dir}/tables")
+    assert store.expired_runs().count() == 0
+    when, runs = datetime(2025, 2, 15), []
+    for step in ("commit", "commit", "stop", "commit", "stop"):
+        runs.append(store.begin())
+        store.write(runs[-1], "numbers", spark.range(len(runs)))
+        if step == "commit":
+            store.commit(runs[-1], ["numbers"], when)
+    assert store.committed_runs(5) == [runs[3], runs[1], runs[0]]
+    # The last run may still be going on.
+    assert {tuple(r) for r in store.expired_runs().collect()} == {(runs[0], "replaced"), (runs[2], "abandoned")}
+    assert store.read("numbers").count() == 4
+
+
+def test_refresh_reports_rejected_trips(spark, tiny_tables, scratch_dir):
+    trips = spark.read.parquet(f"{tiny_tables}/trip_records.parquet")
+    no_vendor = F.when(F.col("src_row") % 3 > 0, F.col("VendorID"))
+    root = f"{scratch_dir}/tables"
+    counts = nightly_refresh(spark, tiny_tables, root, raw_trips=trips.withColumn("VendorID", no_vendor)).collect()
+    store = TableSet(spark, root)
+    record = spark.read.parquet(f"{root}/_commits").first()
+    first = store.read("_rejected_trips").collect()
+    clean = queries.clean_trips(spark, tiny_tables)
+    assert record.rejected_rows == first[0].rejected_total == clean.where("src_row % 3 = 0 or VendorID is null").count()
+    assert len(first) == 5 and {r.cause for r in first} == {"vendor"}
+    assert {r.table_name: r.row_count for r in counts} == {name: store.read(name).count() for name in TABLES}
+
+
 def test_refresh_tables_match_the_jobs(spark, tiny_tables, scratch_dir):
     root = f"{scratch_dir}/tables"
     nightly_refresh(spark, tiny_tables, root, datetime(2025, 2, 15))
@@ -70,6 +99,16 @@ def test_csv_round_trip_is_exact(spark, tiny_tables, scratch_dir):
     assert "." not in sample.split(",")[2]
 
 
+def test_csv_keeps_every_text(spark, scratch_dir):
+    # Made-up texts: line breaks, empty and missing, padding, quotes, escapes, commas.
+    texts = ["a\nb", "a\rb", "a\r\nb", "", None, " x ", 'q"u', "b\\", 'b\\"c', "a,b", "\\N", "null", "\n", '""', "#", "é\t"]
+    rows = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "src_row int, a string, b string").repartition(3)
+    write_clean_csv(rows, f"{scratch_dir}/texts", file_rows=2)
+    back = read_clean_csv(spark, f"{scratch_dir}/texts", rows.schema)
+    assert sorted(map(tuple, back.collect())) == [(i, t, t) for i, t in enumerate(texts)]
+    assert back.rdd.getNumPartitions() > 1
+
+
 def test_audit_document_reconciles(spark, tiny_tables):
     doc = json.loads(queries.audit_document(spark, tiny_tables).first().document)
     stages = [s["stage"] for s in doc["stages"]]
