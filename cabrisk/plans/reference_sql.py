@@ -539,7 +539,7 @@ work AS (SELECT driver_id, count(DISTINCT zone_id) AS zones, count(DISTINCT hour
 rounded AS (SELECT *, 1000 + s // n + CASE WHEN 2 * (s % n) > n THEN 1 WHEN 2 * (s % n) = n THEN (s // n) % 2 ELSE 0 END AS h
             FROM work),
 scored AS (SELECT a.user_id AS driver_id, a.user_name, coalesce(zones, 0) AS zones, coalesce(hours, 0) AS hours,
-                  coalesce(t, 0) AS trips_scored, CAST(least(h, 8000) / 100 AS DECIMAL(10,2)) AS score
+                  coalesce(t, 0) AS trips_scored, CAST(CASE WHEN h > 8000 THEN 8000 ELSE h END / 100 AS DECIMAL(10,2)) AS score
            FROM driver_accounts a LEFT JOIN rounded r ON r.driver_id = a.user_id)
 SELECT *, CASE WHEN score IS NULL THEN NULL WHEN score < 25 THEN 'Low' WHEN score < 45 THEN 'Medium'
                WHEN score < 65 THEN 'High' ELSE 'Very High' END AS risk_level FROM scored"""
