@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import filterfalse
+from collections.abc import Collection, Iterator, Sequence
+from itertools import filterfalse, islice
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -68,7 +68,7 @@ class WordEncoder:
             _ENCODERS[key] = cls(definition)
         return _ENCODERS[key]
 
-    def learn(self, texts: Iterable[list[bytes]]) -> None:
+    def learn(self, texts: Sequence[list[bytes]]) -> None:
         """Encodes the words of the texts that are not known; plain letters apart from the marks that follow them.
 
         Only stems that stay letters when composed and in lower case are parted so: a
@@ -78,9 +78,10 @@ class WordEncoder:
         for words in texts:
             new.update(filterfalse(self.known.__contains__, words))
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            # Words that are still in use stay.
-            used = set().union(*texts) - new
-            self.known = {w: self.known[w] for w in used}
+            # The words learnt first go; those in use are learnt again.
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+            for words in texts:
+                new.update(filterfalse(self.known.__contains__, words))
         if not new:
             return
         plain, parted, whole = set(), [], []
