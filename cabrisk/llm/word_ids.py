@@ -20,6 +20,8 @@ REMEMBERED_WORDS = 800_000
 SLICE_CHARS = 4_000_000
 #: Marks that the tokenizer always parts from letters before them.
 MARKS = ".,;:!?"
+#: Stands for the end of a word; no word that is merged holds it.
+END = "\x01"
 
 _ENCODERS: dict[int, "WordEncoder"] = {}
 
@@ -46,8 +48,32 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
-def stays_letters(word: str) -> bool:
-    return word.isalpha() and (word.isascii() or (word.lower().isalpha() and unicodedata.is_normalized("NFC", word)))
+def in_small_letters(word: str) -> str | None:
+    """The word as the tokenizer merges it, if it is one run of letters there."""
+    if word.isascii():
+        return word.lower() if word.isalpha() else None
+    small = word.lower()
+    # A final capital sigma has another small form in Python.
+    plain = small.isalpha() and word.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word)
+    return small if plain else None
+
+
+def letter_merger(vocabulary: dict[str, int]):
+    """Merges words of small letters several times faster than the tokenizer, with the same ids.
+
+    Ids are in the order of the merges.  A word's last byte counts as one with the word's
+    end, which stands as END here; that pair comes before all merges, as its ids do.
+    """
+    from tiktoken import Encoding
+
+    # The vocabulary spells bytes as characters: visible Latin-1 ones as themselves, the rest from code point 256 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    spelled = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
+    ranks = {}
+    for piece, i in vocabulary.items():
+        whole = piece.removesuffix("</w>")
+        ranks[bytes(map(spelled.__getitem__, whole)) + (END.encode() if whole != piece else b"")] = i
+    return Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
 
 
 class WordEncoder:
@@ -59,6 +85,8 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.merger = letter_merger({piece: i for piece, i in vocabulary.items() if i not in special})
 
     @classmethod
     def of(cls, definition: str) -> "WordEncoder":
@@ -71,7 +99,7 @@ class WordEncoder:
     def learn(self, texts: Sequence[list[bytes]]) -> None:
         """Encodes the words of the texts that are not known; plain letters apart from the marks that follow them.
 
-        Only stems that stay letters when composed and in lower case are parted so: a
+        Only letters that stay letters when composed and in lower case are parted so: a
         dotted capital I ends in a combining dot there, which the tokenizer joins to the mark.
         """
         new: set[bytes] = set()
@@ -84,35 +112,28 @@ class WordEncoder:
                 new.update(filterfalse(self.known.__contains__, words))
         if not new:
             return
-        plain, parted, whole = set(), [], []
-        for w, letters in zip(new, b" ".join(new).decode().split(" ")):
-            if letters.isalpha():
-                plain.add(w)
-            elif stays_letters(letters.rstrip(MARKS)):
-                stem = w.rstrip(MARKS.encode())
-                parted.append((w, stem, w[len(stem) :]))
+        parted, whole = [], []
+        for w, text in zip(new, b" ".join(new).decode().split(" ")):
+            letters = text.rstrip(MARKS)
+            small = in_small_letters(letters)
+            if small:
+                parted.append((w, small.encode(), text[len(letters) :]))
             else:
                 whole.append(w)
-        stems = self.together(list(plain.union(stem for _, stem, _ in parted)))
-        tails = self.alone({tail for _, _, tail in parted})
-        self.known.update((w, stems[w]) for w in plain)
-        self.known.update((w, stems[stem] + tails[tail]) for w, stem, tail in parted)
+        self.merge(list({small for _, small, _ in parted}.difference(self.known)))
+        tails = self.alone({tail.encode() for _, _, tail in parted if tail})
+        tails[b""] = b""
+        self.known.update((w, self.known[small] + tails[tail.encode()]) for w, small, tail in parted)
         self.known.update(self.alone(whole))
 
-    def together(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words that are one piece to the tokenizer, a thousand in one text."""
-        found: dict[bytes, bytes] = {}
-        parts = [words[i : i + 1000] for i in range(0, len(words), 1000)]
-        texts = [b" ".join(part).decode() for part in parts]
-        for part, text in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(text.ids, "<u4")
+    def merge(self, words: list[bytes]) -> None:
+        """Learns words of small letters, a thousand at a time."""
+        for i in range(0, len(words), 1000):
+            part = words[i : i + 1000]
+            ids = np.array(self.merger.encode_ordinary((END + " ").join(b" ".join(part).decode().split(" ")) + END), "<u4")
             ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
-            if len(ends) != len(part):  # a letter became several pieces in lower case
-                found |= self.alone(part)
-                continue
             raw = ids.tobytes()
-            found.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
-        return found
+            self.known.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
 
     def alone(self, words: Collection[bytes]) -> dict[bytes, bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
