@@ -28,6 +28,8 @@ from cabrisk.session import run_dir
 PASSED_ON = 16
 #: Nodes whose sequences meet in the next one.
 FAN_IN = 8
+#: Bytes of token ids that leave a task at a time.
+FRAME_BYTES = 4_000_000
 
 
 class BestFit:
@@ -74,15 +76,21 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | N
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder.of(definition.value)
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for key, ids in zip(batch["doc_id"], encoder.encode(batch["text"])):
                 ids += end
                 key = None if pd.isna(key) else int(key)
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((key, piece, at // 4, len(part) // 4, part))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield out.astype({"doc_id": "Int64"})
+                size += len(ids)
+                if size >= FRAME_BYTES:
+                    yield frame(rows)
+                    rows, size = [], 0
+            yield frame(rows)
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"

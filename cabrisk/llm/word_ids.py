@@ -14,8 +14,8 @@ from itertools import filterfalse, islice
 import numpy as np
 from pyspark.sql import SparkSession
 
-#: Words a worker remembers at most; about 160 MB of them.
-REMEMBERED_WORDS = 800_000
+#: Words a worker remembers at most; about 110 MB of them.
+REMEMBERED_WORDS = 500_000
 #: Characters of text that are split into words at a time.
 SLICE_CHARS = 4_000_000
 #: Marks that the tokenizer always parts from letters before them.
