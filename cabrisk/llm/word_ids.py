@@ -120,20 +120,22 @@ class WordEncoder:
                 parted.append((w, small.encode(), text[len(letters) :]))
             else:
                 whole.append(w)
-        self.merge(list({small for _, small, _ in parted}.difference(self.known)))
+        merged = self.merge(list({small for _, small, _ in parted}))
         tails = self.alone({tail.encode() for _, _, tail in parted if tail})
         tails[b""] = b""
-        self.known.update((w, self.known[small] + tails[tail.encode()]) for w, small, tail in parted)
+        self.known.update((w, merged[small] + tails[tail.encode()]) for w, small, tail in parted)
         self.known.update(self.alone(whole))
 
-    def merge(self, words: list[bytes]) -> None:
-        """Learns words of small letters, a thousand at a time."""
+    def merge(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words of small letters, a thousand at a time."""
+        found: dict[bytes, bytes] = {}
         for i in range(0, len(words), 1000):
             part = words[i : i + 1000]
             ids = np.array(self.merger.encode_ordinary((END + " ").join(b" ".join(part).decode().split(" ")) + END), "<u4")
             ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
             raw = ids.tobytes()
-            self.known.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
+            found.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
+        return found
 
     def alone(self, words: Collection[bytes]) -> dict[bytes, bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
