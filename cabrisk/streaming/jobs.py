@@ -30,16 +30,11 @@ def _trip_schema(spark: SparkSession, tables_dir: str):
     return spark.read.parquet(table_path(tables_dir, "trip_records")).schema
 
 
-def stream_clean_state(spark: SparkSession, trips_path: str, base: str, schema):
-    """Run the two state streams (first row per trip key, value histogram) until caught up."""
-    q_first = st.start_first_rows(spark, trips_path, f"{base}/first_rows", f"{base}/checkpoints/first_rows", schema)
-    q_hist = st.start_histogram(spark, trips_path, f"{base}/histogram", f"{base}/checkpoints/histogram", schema)
-    st.run_until_caught_up(q_first)
-    st.run_until_caught_up(q_hist)
+def stream_clean_state(spark: SparkSession, trips_path: str, checkpoint: str, schema):
+    """Run the state stream until caught up: first row per trip key, medians, and the trips' columns."""
+    st.run_until_caught_up(st.start_clean_state(spark, trips_path, checkpoint, schema))
     columns = schema.fieldNames()
-    first = st.compact_first_rows(spark.read.parquet(f"{base}/first_rows"), columns)
-    medians = st.medians_from_histogram(spark.read.parquet(f"{base}/histogram"))
-    return first, medians, columns
+    return *st.read_clean_state(spark, checkpoint, columns), columns
 
 
 def streaming_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +42,7 @@ def streaming_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "streaming_clean_trips")
     trips = table_path(tables_dir, "trip_records")
     lookup = scan_zone_lookup(spark, table_path(tables_dir, "zone_lookup"))
-    first, medians, columns = stream_clean_state(spark, trips, base, _trip_schema(spark, tables_dir))
+    first, medians, columns = stream_clean_state(spark, trips, f"{base}/checkpoint", _trip_schema(spark, tables_dir))
     clean = st.clean_from_state(first, medians, lookup, columns)
     store = TableSet(spark, f"{base}/published")
     run_id = store.begin()
@@ -61,7 +56,7 @@ def streaming_zone_hour_counts(spark: SparkSession, tables_dir: str) -> DataFram
     base = run_dir(spark, "streaming_zone_hour_counts")
     trips = table_path(tables_dir, "trip_records")
     lookup = scan_zone_lookup(spark, table_path(tables_dir, "zone_lookup"))
-    first, medians, columns = stream_clean_state(spark, trips, base, _trip_schema(spark, tables_dir))
+    first, medians, columns = stream_clean_state(spark, trips, f"{base}/checkpoint", _trip_schema(spark, tables_dir))
     clean = st.clean_from_state(first, medians, lookup, columns)
     zones = dimensions.zone_dimension(lookup)
     zoned = metrics.trips_with_zone(loading.load_trip_table(clean), dimensions.location_dimension(lookup, zones))
@@ -101,12 +96,8 @@ def streaming_text_feed_parse(spark: SparkSession, tables_dir: str) -> DataFrame
 def streaming_dedup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct trip key from the arriving raw feed: the first delivery's raw values."""
     base = run_dir(spark, "streaming_dedup_trips")
-    schema = _trip_schema(spark, tables_dir)
-    q = st.start_first_rows(
-        spark, table_path(tables_dir, "trip_records"), f"{base}/first_rows", f"{base}/checkpoints/first_rows", schema
-    )
-    st.run_until_caught_up(q)
-    first = st.compact_first_rows(spark.read.parquet(f"{base}/first_rows"), schema.fieldNames())
+    trips = table_path(tables_dir, "trip_records")
+    first, _, _ = stream_clean_state(spark, trips, f"{base}/checkpoint", _trip_schema(spark, tables_dir))
     return first.select(
         "src_row",
         "VendorID",

@@ -11,9 +11,11 @@ Keyed state is meant for the RocksDB state store provider (see
 checkpointed changelogs instead of on the JVM heap.
 
 Jobs whose answer depends on every row seen so far (the clean trips need exact
-medians and the first delivery of each trip) keep two compact states in the
-stream -- the first row of each trip key, and a histogram of the values of the
-imputed columns -- and derive the answer from them with the batch operators.
+medians and the first delivery of each trip) keep both in one keyed state: the first
+row of each trip key, and a count for each value of the imputed columns.  One query
+updates them together, so a stop leaves both or neither changed.  The answer is read
+from the state itself, which holds an entry a key however many files have arrived,
+and derived with the batch operators.
 """
 
 from __future__ import annotations
@@ -59,25 +61,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise err
 
 
-def _epoch_writer(path: str):
-    """foreachBatch sink: each micro-batch overwrites its own epoch folder, so a replay is idempotent."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
-
-    return write
-
-
-def _start(frame: DataFrame, sink, checkpoint: str, mode: str) -> StreamingQuery:
-    return (
-        frame.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(mode)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 # -- live quality feed -------------------------------------------------------------
 
 
@@ -136,68 +119,68 @@ def start_text_feed_parse(
         bad = rows.where("quarantined").select("src_row", "bad_fields").join(raw_text, "src_row")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
 
-    return _start(raw, write, checkpoint, "append")
-
-
-# -- first delivery of each trip ------------------------------------------------------
-
-
-def first_rows(stream: DataFrame, key=config.TRIP_KEY, order: str = "src_row") -> DataFrame:
-    """Streaming aggregate: per trip key, the row with the lowest ``order`` seen so far.
-
-    In update mode each micro-batch emits only the keys it touched, with the
-    current first row; a re-delivered row leaves the minimum unchanged.
-    """
-    others = [c for c in stream.columns if c not in key and c != order]
-    return stream.where(cleaning.key_present(key)).groupBy(*key).agg(
-        F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_first")
+    return (
+        raw.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
     )
 
 
-def compact_first_rows(log: DataFrame, columns, key=config.TRIP_KEY, order: str = "src_row") -> DataFrame:
-    """The current first row per key from the update log (the minimum over its entries)."""
-    latest = log.groupBy(*key).agg(F.min("_first").alias("_first"))
-    cols = {c: F.col(c) for c in key}
-    for c in columns:
-        if c not in cols:
-            cols[c] = F.col(f"_first.{c}")
-    return latest.select(*[cols[c].alias(c) for c in columns])
+# -- first deliveries and value counts in one state -------------------------------------
 
-
-def start_first_rows(spark, trips_path: str, log_path: str, checkpoint: str, schema: T.StructType) -> StreamingQuery:
-    stream = nan_as_null(read_trip_stream(spark, trips_path, schema))
-    return _start(first_rows(stream), _epoch_writer(log_path), checkpoint, "update")
+TRIP = "trip"
 
 
-# -- exact medians from a streaming histogram -----------------------------------------
+def clean_state(stream: DataFrame, key=config.TRIP_KEY, order: str = "src_row", columns=IMPUTED) -> DataFrame:
+    """Streaming aggregate over rows with a full key, with two kinds of entries told apart by ``part``.
 
+    A ``trip`` entry holds the row of its key with the lowest ``order``, which a
+    re-delivered row leaves as it is.  An entry of an imputed column counts how often
+    a value was delivered, repeats included, as the batch median does.  Both are
+    combined before the shuffle, so neither a common value nor an often repeated trip
+    reaches one task whole.
+    """
+    types = {f.name: f.dataType for f in stream.schema}
+    row = F.struct(order, *[c for c in stream.columns if c not in key and c != order])
 
-def value_histogram(stream: DataFrame, key=config.TRIP_KEY, columns=IMPUTED) -> DataFrame:
-    """Streaming aggregate: running count per (column, value) over rows with a full key.
+    def entry(part: str):
+        is_trip = part == TRIP
+        keys = [(F.col(c) if is_trip else F.lit(None).cast(types[c])).alias(c) for c in key]
+        value = F.lit(None) if is_trip else F.col(part)
+        first = row if is_trip else F.when(F.lit(False), row)
+        return F.struct(F.lit(part).alias("part"), *keys, value.cast("double").alias("value"), first.alias("first"))
 
-    Every delivered row counts, repeats included, as the batch median does.
-    """
-    present = stream.where(cleaning.key_present(key))
-    pairs = present.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("_p")
-    ).where(F.col("_p.value").isNotNull())
-    return pairs.groupBy("_p.column_name", "_p.value").agg(F.count(F.lit(1)).alias("n"))
+    entries = stream.where(cleaning.key_present(key)).select(F.explode(F.array(*map(entry, (TRIP, *columns)))).alias("_e"))
+    entries = entries.select("_e.*").where((F.col("part") == TRIP) | F.col("value").isNotNull())
+    return entries.groupBy("part", *key, "value").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("n"))
 
 
-def start_histogram(spark, trips_path: str, log_path: str, checkpoint: str, schema: T.StructType) -> StreamingQuery:
+def start_clean_state(spark: SparkSession, trips_path: str, checkpoint: str, schema: T.StructType) -> StreamingQuery:
+    """Bring the state below ``checkpoint`` up to date with the files that have landed."""
     stream = nan_as_null(read_trip_stream(spark, trips_path, schema))
-    return _start(value_histogram(stream), _epoch_writer(log_path), checkpoint, "update")
-
+    return (
+        clean_state(stream)
+        .writeStream.format("noop")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .start()
+    )
 
-def medians_from_histogram(log: DataFrame, columns=IMPUTED) -> DataFrame:
-    """One row of exact medians (mean of the middle two on even counts) from the histogram log.
 
-    Counts only grow, so the current count of a value is its largest logged one.
-    """
-    current = log.groupBy("column_name", "value").agg(F.max("n").alias("n"))
-    return medians_of_counts(current, columns)
+def read_clean_state(spark: SparkSession, checkpoint: str, columns, key=config.TRIP_KEY) -> tuple[DataFrame, DataFrame]:
+    """First row of each trip, and one row of exact medians, as of the last finished micro-batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    first, n = (F.col("value")[name] for name in state.schema["value"].dataType.names)
+    trips = state.where(F.col("key.part") == TRIP).select(
+        *[(F.col("key")[c] if c in key else first[c]).alias(c) for c in columns]
+    )
+    counts = state.where(F.col("key.part") != TRIP).select(
+        F.col("key.part").alias("column_name"), F.col("key.value").alias("value"), n.alias("n")
+    )
+    return trips, medians_of_counts(counts, IMPUTED)
 
 
 def clean_from_state(

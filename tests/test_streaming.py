@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cabrisk.operators import cleaning
 from cabrisk.plans import queries
 from cabrisk.plans.inputs import table_path
-from cabrisk.sources.trips import scan_zone_lookup
+from cabrisk.sources.trips import nan_as_null, scan_zone_lookup
 from cabrisk.streaming import jobs
 from cabrisk.streaming import trips as st
 
@@ -58,26 +62,29 @@ def test_streaming_text_parse_quarantines_unreadable(spark, tiny_tables):
     assert got.where("quarantined <> (bad_fields <> '')").count() == 0
 
 
-def test_incremental_landing_with_restart(spark, tiny_tables, scratch_dir):
-    """Files land in three steps; the state streams restart from their checkpoints each time,
-    one file is delivered twice, and the final clean rows equal the batch cleaning of all rows."""
+def test_incremental_landing_with_restarts(spark, tiny_tables, scratch_dir):
+    """Files land one by one, one of them twice, and the stream stops once after a micro-batch
+    has updated the state but before it is finished; the clean rows equal the batch cleaning."""
     table = pq.read_table(table_path(tiny_tables, "trip_records"))
-    n = table.num_rows
-    parts = [table.slice(0, n // 3), table.slice(n // 3, n // 3), table.slice(2 * (n // 3))]
-    landing = f"{scratch_dir}/landing"
-    base = f"{scratch_dir}/state"
-    import os
-
+    third = table.num_rows // 3
+    parts = [table.slice(0, third), table.slice(third, third), table.slice(2 * third)]
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
     os.makedirs(landing)
     schema = spark.read.parquet(table_path(tiny_tables, "trip_records")).schema
-    for i, part in enumerate(parts):
-        pq.write_table(part, f"{landing}/part-{i}.parquet")
-        first, medians, columns = jobs.stream_clean_state(spark, landing, base, schema)
-    # A whole file arrives a second time under a new name; trip keys and first rows do not change.
-    pq.write_table(parts[1], f"{landing}/part-1-again.parquet")
-    q = st.start_first_rows(spark, landing, f"{base}/first_rows", f"{base}/checkpoints/first_rows", schema)
-    st.run_until_caught_up(q)
-    first = st.compact_first_rows(spark.read.parquet(f"{base}/first_rows"), columns)
     lookup = scan_zone_lookup(spark, table_path(tiny_tables, "zone_lookup"))
-    clean = st.clean_from_state(first, medians, lookup, columns)
-    same_rows(clean, queries.clean_trips(spark, tiny_tables))
+
+    def stop_before_the_end(batch, _):
+        batch.write.format("noop").mode("append").save()
+        raise RuntimeError("stopped")
+
+    for i, part in enumerate([*parts, parts[1]]):
+        pq.write_table(part, f"{landing}/part-{i}.parquet")
+        if i == 1:
+            state = st.clean_state(nan_as_null(st.read_trip_stream(spark, landing, schema)))
+            broken = state.writeStream.foreachBatch(stop_before_the_end).option("checkpointLocation", checkpoint)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                broken.outputMode("update").trigger(availableNow=True).start().awaitTermination()
+        first, medians, columns = jobs.stream_clean_state(spark, landing, checkpoint, schema)
+        clean = st.clean_from_state(first, medians, lookup, columns)
+        landed = nan_as_null(spark.read.schema(schema).parquet(landing))
+        same_rows(clean, cleaning.clean(landed, lookup).clean)
