@@ -38,6 +38,8 @@ RULE_FLAGS = (
     "future_pickup",
 )
 
+IMPUTED = ("passenger_count", "trip_distance")
+
 MICROS = 1_000_000
 
 
@@ -71,7 +73,7 @@ def drop_missing_critical(df: DataFrame, key=config.TRIP_KEY) -> DataFrame:
 
 def imputation_medians(complete: DataFrame) -> DataFrame:
     """One row: exact medians of passenger count and distance (mean of the middle two on even counts)."""
-    return exact_medians(complete, ("passenger_count", "trip_distance"))
+    return exact_medians(complete, IMPUTED)
 
 
 def impute_median(complete: DataFrame, medians: DataFrame) -> DataFrame:
@@ -163,17 +165,19 @@ def clean(
     rules: CleaningRules = config.DEFAULT_RULES,
     key=config.TRIP_KEY,
     output_columns=None,
+    medians: DataFrame | None = None,
 ) -> CleaningRun:
     """Build every stage of a cleaning run over ``raw`` (typed trips with ``src_row``).
 
     ``key`` names the columns compared in steps 1 and 3; the text export passes
     key columns that hold an unreadable time's text.  Columns whose name starts
     with ``_`` are helpers and never reach the clean output.
+    ``medians`` are the fill values, if they are known already.
     """
     if output_columns is None:
         output_columns = tuple(c for c in raw.columns if not c.startswith("_"))
     complete = drop_missing_critical(raw, key)
-    medians = imputation_medians(complete)
+    medians = imputation_medians(complete) if medians is None else medians
     imputed = impute_median(complete, medians)
     # The fill is a per-row constant outside the key, so filling the kept rows
     # equals keeping the first of the filled rows; filling after the shuffle lets

@@ -34,6 +34,11 @@ def seed_driver_operations(
         .groupBy("vendor_id", "pickup_location_id", F.hour("pickup_time").cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("trips_in_period"))
     )
+    return operations_of_counts(counts, locations, metrics, drivers)
+
+
+def operations_of_counts(counts: DataFrame, locations: DataFrame, metrics: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The derived drivers' operations from trips_in_period by vendor, pickup location and hour."""
     locs = locations.where(F.col("zone_id").isNotNull()).select(
         F.col("loc_id").alias("pickup_location_id"), "zone_id"
     )

@@ -41,6 +41,10 @@ METRIC_COLUMNS = (
 )
 
 
+# Exact sums over trips that can be added up and taken away.
+PARTIALS = ("trip_count", "_minutes", "_fares", "_fare_sum", "_fare_sq")
+
+
 def trips_with_zone(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """Trips whose pickup location has a zone, with that zone and the pickup hour."""
     locs = locations.where(F.col("zone_id").isNotNull()).select(
@@ -59,11 +63,11 @@ def trips_with_zone(trips: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def cell_partials(zoned: DataFrame) -> DataFrame:
-    """Per non-empty cell: trips, summed elapsed whole minutes, and exact fare sums."""
+def partial_sums(trips: DataFrame, *by: str) -> DataFrame:
+    """Per group of trips: their number, summed elapsed whole minutes, and exact fare sums."""
     minutes = F.timestamp_diff("MINUTE", F.col("pickup_time"), F.col("dropoff_time"))
     fare = F.col("fare_amount").cast("decimal(12,2)")
-    return zoned.groupBy("zone_id", "hour").agg(
+    return trips.groupBy(*by).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum(minutes).alias("_minutes"),
         F.count(fare).alias("_fares"),
@@ -72,6 +76,37 @@ def cell_partials(zoned: DataFrame) -> DataFrame:
     )
 
 
+def cell_partials(zoned: DataFrame) -> DataFrame:
+    """The partial sums of every non-empty cell."""
+    return partial_sums(zoned, "zone_id", "hour")
+
+
+def trip_sums(trips: DataFrame) -> DataFrame:
+    """Partial sums of the trip table by vendor, pickup location and hour.
+
+    The grid, the headline figures, the drivers and their operations all follow from
+    these few rows, to which trips can be added and from which they can be taken away.
+    """
+    return partial_sums(trips.withColumn("hour", F.hour("pickup_time").cast("int")), "vendor_id", "pickup_location_id", "hour")
+
+
+def add_sums(sums: DataFrame, *by: str) -> DataFrame:
+    """Partial sums of larger groups, or of several sets of trips; groups left without trips go."""
+    added = sums.groupBy(*by).agg(*[F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in PARTIALS])
+    return added.where("trip_count <> 0")
+
+
+def negative_sums(sums: DataFrame) -> DataFrame:
+    """Sums that take their trips away when added to others."""
+    return sums.withColumns({c: (-F.col(c)).cast(sums.schema[c].dataType) for c in PARTIALS})
+
+
+def cells_of_sums(sums: DataFrame, locations: DataFrame) -> DataFrame:
+    """The partial sums of every non-empty cell, from those by pickup location."""
+    locs = locations.where(F.col("zone_id").isNotNull()).select(F.col("loc_id").alias("pickup_location_id"), "zone_id")
+    return add_sums(sums.join(locs, "pickup_location_id"), "zone_id", "hour")
+
+
 def population_stddev(n: Column, s: Column, sq: Column) -> Column:
     """Population standard deviation from a count, a sum and a sum of squares.
 
@@ -106,8 +141,8 @@ def risk_score(exposure: Column, congestion: Column, volatility: Column, cmax: C
     return div_round(num, den, 2).cast(METRIC)
 
 
-def nonempty_cells(zoned: DataFrame) -> DataFrame:
-    """Metrics of every cell with trips (before the 24-hour fill).
+def nonempty_cells(partials: DataFrame) -> DataFrame:
+    """Metrics of every cell with trips (before the 24-hour fill), from its partial sums.
 
     Each step is its own projection over named columns, so the plan stays
     small; the windows run over the cells frame, at most zones x 24 rows.
@@ -115,7 +150,7 @@ def nonempty_cells(zoned: DataFrame) -> DataFrame:
     per_zone = Window.partitionBy("zone_id")
     per_hour = Window.partitionBy("hour")
     everywhere = Window.partitionBy()
-    cells = cell_partials(zoned).select(
+    cells = partials.select(
         "zone_id",
         "hour",
         "trip_count",
@@ -172,8 +207,13 @@ def nonempty_cells(zoned: DataFrame) -> DataFrame:
 
 
 def zone_hourly_metrics(zoned: DataFrame, zones: DataFrame) -> DataFrame:
-    """The filled grid: every zone of ``zones`` for every hour, empty cells all 0."""
-    cells = nonempty_cells(zoned)
+    """The filled grid of trips that have a zone."""
+    return filled_grid(cell_partials(zoned), zones)
+
+
+def filled_grid(partials: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every zone of ``zones`` for every hour, empty cells all 0."""
+    cells = nonempty_cells(partials)
     grid = zone_hour_grid(zones, config.HOURS_PER_DAY)
     joined = grid.join(cells, ["zone_id", "hour"], "left")
     return joined.select(
@@ -225,7 +265,11 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
 
 def overview(trips: DataFrame, metrics: DataFrame, threshold: int = config.HIGH_RISK_THRESHOLD) -> DataFrame:
     """Total trips, high-risk zones, hour of the busiest cell and mean positive volatility."""
-    total = trips.agg(F.count(F.lit(1))).scalar()
+    return headline_figures(trips.agg(F.count(F.lit(1))).scalar(), metrics, threshold)
+
+
+def headline_figures(total: Column, metrics: DataFrame, threshold: int = config.HIGH_RISK_THRESHOLD) -> DataFrame:
+    """The overview, given the number of all trips."""
     busy = F.col("trip_count") > 0
     # min_by skips rows whose ordering is NULL, which leaves out empty cells.
     peak = F.min_by(F.col("hour"), F.when(busy, F.struct(-F.col("trip_count"), F.col("zone_id"), F.col("hour"))))

@@ -62,11 +62,14 @@ class TripRiskTables:
     def history(self) -> DataFrame:
         return driver_sources.scan_work_history(self.spark, table_path(self.tables_dir, "work_history"))
 
+    @cached_property
+    def corrections(self) -> DataFrame:
+        return trip_sources.scan_trips_parquet(self.spark, table_path(self.tables_dir, "trip_corrections"))
+
     @cached_property
     def corrected_trips(self) -> DataFrame:
         """Raw trips with later corrections in place of the rows they replace."""
-        sent_later = trip_sources.scan_trips_parquet(self.spark, table_path(self.tables_dir, "trip_corrections"))
-        return trip_sources.replace_rows(self.raw_trips, sent_later)
+        return trip_sources.replace_rows(self.raw_trips, self.corrections)
 
     @cached_property
     def trip_drivers(self) -> DataFrame:

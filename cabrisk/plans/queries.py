@@ -375,6 +375,22 @@ def nightly_refresh(spark, tables_dir) -> DataFrame:
     return refresh(spark, tables_dir, run_dir(spark, "nightly_refresh"))
 
 
+def incremental_refresh(spark, tables_dir) -> DataFrame:
+    """The risk grid once corrected, cancelled and late trips are in.
+
+    Refreshes all tables from the raw trips, then brings them up to date from the
+    changed trips alone.
+    """
+    from cabrisk.plans import refresh
+    from cabrisk.session import run_dir
+    from cabrisk.sources.sinks import TableSet
+
+    root = run_dir(spark, "incremental_refresh")
+    refresh.nightly_refresh(spark, tables_dir, root)
+    refresh.apply_corrections(spark, tables_dir, root)
+    return TableSet(spark, root).read("zone_hourly_metrics")
+
+
 def refresh_diff(spark, tables_dir) -> DataFrame:
     """What corrected, cancelled and late trips change in every refreshed table.
 

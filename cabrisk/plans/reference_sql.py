@@ -388,6 +388,15 @@ ZONE_HOURLY_METRICS_SQL = _G + """
 SELECT zone_id, hour, zone_name, trip_count, exposure_index, avg_trip_duration, congestion_index, revenue_volatility,
        risk_score FROM metrics"""
 
+# The grid over all corrections and the trips that none of them replaces.
+INCREMENTAL_REFRESH_SQL = ZONE_HOURLY_METRICS_SQL.replace(
+    "FROM trip_records)",
+    """FROM (
+    SELECT * FROM trip_records WHERE src_row NOT IN (SELECT src_row FROM trip_corrections)
+    UNION ALL BY NAME SELECT * FROM trip_corrections
+))""",
+)
+
 ZONE_HOURLY_RISK_SQL = _G + "\nSELECT zone_id, hour, zone_name, risk_score, trip_count FROM metrics"
 
 ZONE_HOURLY_DETAILS_SQL = _G + """
@@ -645,6 +654,7 @@ REFERENCE_SQL = {
     "location_dimension": LOCATION_DIMENSION_SQL,
     "trips_with_zone": TRIPS_WITH_ZONE_SQL,
     "zone_hourly_metrics": ZONE_HOURLY_METRICS_SQL,
+    "incremental_refresh": INCREMENTAL_REFRESH_SQL,
     "zone_hourly_risk": ZONE_HOURLY_RISK_SQL,
     "zone_hourly_details": ZONE_HOURLY_DETAILS_SQL,
     "nonempty_cell_count": NONEMPTY_CELL_COUNT_SQL,

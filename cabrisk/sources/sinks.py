@@ -112,6 +112,10 @@ class TableSet:
         record.coalesce(1).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def rejected_rows(self, run_id: str) -> int:
+        """Trips that a committed run could not load."""
+        return self.spark.read.parquet(self.run_path(run_id, COMMITS)).agg(F.max("rejected_rows")).first()[0]
+
     def _records(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{name}")

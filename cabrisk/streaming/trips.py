@@ -31,8 +31,6 @@ from cabrisk.functions.quantiles import medians_of_counts
 from cabrisk.operators import cleaning, text_feed
 from cabrisk.sources.trips import TEXT_FEED_SCHEMA, nan_as_null
 
-IMPUTED = ("passenger_count", "trip_distance")
-
 
 def file_glob(path: str) -> str:
     """A streaming source needs a folder or a glob; a single file becomes a one-file glob."""
@@ -133,7 +131,7 @@ def start_text_feed_parse(
 TRIP = "trip"
 
 
-def clean_state(stream: DataFrame, key=config.TRIP_KEY, order: str = "src_row", columns=IMPUTED) -> DataFrame:
+def clean_state(stream: DataFrame, key=config.TRIP_KEY, order: str = "src_row", columns=cleaning.IMPUTED) -> DataFrame:
     """Streaming aggregate over rows with a full key, with two kinds of entries told apart by ``part``.
 
     A ``trip`` entry holds the row of its key with the lowest ``order``, which a
@@ -180,7 +178,7 @@ def read_clean_state(spark: SparkSession, checkpoint: str, columns, key=config.T
     counts = state.where(F.col("key.part") != TRIP).select(
         F.col("key.part").alias("column_name"), F.col("key.value").alias("value"), n.alias("n")
     )
-    return trips, medians_of_counts(counts, IMPUTED)
+    return trips, medians_of_counts(counts, cleaning.IMPUTED)
 
 
 def clean_from_state(
