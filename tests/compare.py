@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("trip_records", "trip_drivers", "trip_feed_text", "zone_lookup", "driver_accounts", "work_history")
+TABLES = ("trip_records", "trip_corrections", "trip_drivers", "trip_feed_text", "zone_lookup", "driver_accounts", "work_history")
 
 # Columns built from a floating standard deviation may differ by one cent at a tie.
 TIE_COLUMNS = {

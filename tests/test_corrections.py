@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cabrisk.operators import lookups
+from cabrisk.plans import queries
 from cabrisk.plans.inputs import TripRiskTables
 from cabrisk.plans.refresh import TABLES, apply_corrections, nightly_refresh, refresh_diff
 from cabrisk.sources.sinks import TableSet
@@ -62,3 +64,13 @@ def test_corrections_that_move_the_fill_values(spark, tiny_tables, scratch_dir):
         nightly_refresh(spark, folder, full.root, raw_trips=raw)
         equal_tables(store, full)
     assert store.read("trip").where("passenger_count = 5").count() > 0
+
+
+def test_dashboard_answers_come_from_stored_tables(spark, tiny_tables, scratch_dir):
+    store = TableSet(spark, f"{scratch_dir}/tables")
+    nightly_refresh(spark, tiny_tables, store.root)
+    top = lookups.top_zones(store.read("zone_hourly_metrics"), store.read("zone"), hour=17)
+    assert not any("trip_records" in path for path in top.inputFiles())
+    columns = ["zone_id", "risk_score", "trip_count"]
+    expected = queries.riskiest_zones_at_17(spark, tiny_tables).orderBy("rank").select(columns).collect()
+    assert top.orderBy("rank").select(columns).collect() == expected
