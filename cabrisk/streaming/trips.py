@@ -6,9 +6,9 @@ loses nor double-counts rows.  Re-delivered rows (same ``src_row``) are dropped
 by streaming deduplication state, or absorbed by idempotent aggregates.  No job
 sets a watermark: late rows, even weeks late, still count.
 
-Keyed state is meant for the RocksDB state store provider (see
-:func:`cabrisk.session.recommended_conf`), which keeps it on local disk with
-checkpointed changelogs instead of on the JVM heap.
+Every micro-batch commits the state of every shuffle partition, so files are taken
+by their size: many small ones make one micro-batch.  Keyed state is meant for
+the RocksDB state store provider, which keeps it on local disk.
 
 Jobs whose answer depends on every row seen so far (the clean trips need exact
 medians and the first delivery of each trip) keep both in one keyed state: the first
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabrisk import config
 from cabrisk.config import CleaningRules
@@ -31,6 +31,9 @@ from cabrisk.functions.quantiles import medians_of_counts
 from cabrisk.operators import cleaning, text_feed
 from cabrisk.sources.trips import TEXT_FEED_SCHEMA, nan_as_null
 
+#: Size of the files that one micro-batch takes at most; it always takes one file.
+BATCH_BYTES = 4 << 30
+
 
 def file_glob(path: str) -> str:
     """A streaming source needs a folder or a glob; a single file becomes a one-file glob."""
@@ -41,16 +44,21 @@ def file_glob(path: str) -> str:
     return p
 
 
-def read_trip_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Arriving trip files, oldest first, a bounded number of files per micro-batch."""
+def read_trip_stream(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Arriving trip files, oldest first, in micro-batches of a bounded size."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", False)
         .parquet(file_glob(path))
     )
 
 
+def start_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that ends once it has processed everything that has landed."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything that has landed."""
     query.awaitTermination()
@@ -84,14 +92,8 @@ def start_trip_quality(
     """
     stream = nan_as_null(read_trip_stream(spark, trips_path, schema)).dropDuplicates(["src_row"])
     flags = quality_flags(stream, lookup, rules)
-    return (
-        flags.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = flags.writeStream.format("parquet").option("path", out_path).outputMode("append")
+    return start_until_caught_up(spark, writer, checkpoint)
 
 
 # -- text feed parsing with quarantine ------------------------------------------------
@@ -117,13 +119,7 @@ def start_text_feed_parse(
         bad = rows.where("quarantined").select("src_row", "bad_fields").join(raw_text, "src_row")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
 
-    return (
-        raw.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_until_caught_up(spark, raw.writeStream.foreachBatch(write).outputMode("append"), checkpoint)
 
 
 # -- first deliveries and value counts in one state -------------------------------------
@@ -158,14 +154,7 @@ def clean_state(stream: DataFrame, key=config.TRIP_KEY, order: str = "src_row",
 def start_clean_state(spark: SparkSession, trips_path: str, checkpoint: str, schema: T.StructType) -> StreamingQuery:
     """Bring the state below ``checkpoint`` up to date with the files that have landed."""
     stream = nan_as_null(read_trip_stream(spark, trips_path, schema))
-    return (
-        clean_state(stream)
-        .writeStream.format("noop")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_until_caught_up(spark, clean_state(stream).writeStream.format("noop").outputMode("update"), checkpoint)
 
 
 def read_clean_state(spark: SparkSession, checkpoint: str, columns, key=config.TRIP_KEY) -> tuple[DataFrame, DataFrame]:

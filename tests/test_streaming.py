@@ -88,3 +88,25 @@ def test_incremental_landing_with_restarts(spark, tiny_tables, scratch_dir):
         clean = st.clean_from_state(first, medians, lookup, columns)
         landed = nan_as_null(spark.read.schema(schema).parquet(landing))
         same_rows(clean, cleaning.clean(landed, lookup).clean)
+
+
+def landed_in_parts(tables: str, name: str, landing: str) -> str:
+    """The table's rows in five small files."""
+    table = pq.read_table(table_path(tables, name))
+    os.makedirs(landing)
+    part = table.num_rows // 5 + 1
+    for i in range(5):
+        pq.write_table(table.slice(i * part, part), f"{landing}/part-{i}.parquet")
+    return landing
+
+
+def batch_rows(query) -> list[int]:
+    """Rows that each micro-batch read, once the query has caught up."""
+    st.run_until_caught_up(query)
+    return [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+
+
+def test_small_files_share_a_micro_batch(spark, tiny_tables, scratch_dir):
+    trips = landed_in_parts(tiny_tables, "trip_records", f"{scratch_dir}/trips")
+    rows = spark.read.parquet(trips)
+    assert batch_rows(st.start_clean_state(spark, trips, f"{scratch_dir}/state", rows.schema)) == [rows.count()]
