@@ -7,8 +7,8 @@ by streaming deduplication state, or absorbed by idempotent aggregates.  No job
 sets a watermark: late rows, even weeks late, still count.
 
 Every micro-batch commits the state of every shuffle partition, so files are taken
-by their size: many small ones make one micro-batch.  Keyed state is meant for
-the RocksDB state store provider, which keeps it on local disk.
+by their size: many small ones make one micro-batch.  Keyed state is kept by RocksDB
+on local disk instead of on the JVM heap, unless the session names another provider.
 
 Jobs whose answer depends on every row seen so far (the clean trips need exact
 medians and the first delivery of each trip) keep both in one keyed state: the first
@@ -29,6 +29,7 @@ from cabrisk import config
 from cabrisk.config import CleaningRules
 from cabrisk.functions.quantiles import medians_of_counts
 from cabrisk.operators import cleaning, text_feed
+from cabrisk.session import STATE_STORE_CONF
 from cabrisk.sources.trips import TEXT_FEED_SCHEMA, nan_as_null
 
 #: Size of the files that one micro-batch takes at most; it always takes one file.
@@ -55,8 +56,18 @@ def read_trip_stream(spark: SparkSession, path: str, schema: T.StructType, batch
 
 
 def start_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a query that ends once it has processed everything that has landed."""
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Start a query that ends once it has processed everything that has landed.
+
+    A query keeps the settings that the session has when it starts.
+    """
+    unset = [name for name in STATE_STORE_CONF if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_STORE_CONF[name])
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -110,3 +110,18 @@ def test_small_files_share_a_micro_batch(spark, tiny_tables, scratch_dir):
     trips = landed_in_parts(tiny_tables, "trip_records", f"{scratch_dir}/trips")
     rows = spark.read.parquet(trips)
     assert batch_rows(st.start_clean_state(spark, trips, f"{scratch_dir}/state", rows.schema)) == [rows.count()]
+
+
+def test_keyed_state_stays_off_the_heap(spark, tiny_tables, scratch_dir):
+    """A session that names no state store gets RocksDB for the query and is left as it was."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.unset(name)
+    try:
+        trips = table_path(tiny_tables, "trip_records")
+        batch_rows(st.start_clean_state(spark, trips, f"{scratch_dir}/state", spark.read.parquet(trips).schema))
+        assert spark.conf.get(name, None) is None
+    finally:
+        spark.conf.set(name, before)
+    with open(f"{scratch_dir}/state/offsets/0") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
