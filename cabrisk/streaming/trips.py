@@ -130,7 +130,15 @@ def start_text_feed_parse(
         bad = rows.where("quarantined").select("src_row", "bad_fields").join(raw_text, "src_row")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
 
-    return start_until_caught_up(spark, raw.writeStream.foreachBatch(write).outputMode("append"), checkpoint)
+    def write_once_read(batch: DataFrame, epoch_id: int) -> None:
+        # Without this, every use of the batch reads the files and looks up the state again.
+        batch.persist()
+        try:
+            write(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    return start_until_caught_up(spark, raw.writeStream.foreachBatch(write_once_read).outputMode("append"), checkpoint)
 
 
 # -- first deliveries and value counts in one state -------------------------------------

@@ -125,3 +125,12 @@ def test_keyed_state_stays_off_the_heap(spark, tiny_tables, scratch_dir):
         spark.conf.set(name, before)
     with open(f"{scratch_dir}/state/offsets/0") as f:
         assert "RocksDBStateStoreProvider" in f.read()
+
+
+def test_small_text_files_are_parsed_together(spark, tiny_tables, scratch_dir):
+    feed = landed_in_parts(tiny_tables, "trip_feed_text", f"{scratch_dir}/feed")
+    query = st.start_text_feed_parse(spark, feed, f"{scratch_dir}/typed", f"{scratch_dir}/bad", f"{scratch_dir}/state")
+    # Each batch is read once, though it is written to two tables.
+    assert batch_rows(query) == [spark.read.parquet(feed).count()]
+    typed = spark.read.parquet(f"{scratch_dir}/typed")
+    assert spark.read.parquet(f"{scratch_dir}/bad").count() == typed.where("quarantined").count() > 0
