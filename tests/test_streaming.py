@@ -134,3 +134,12 @@ def test_small_text_files_are_parsed_together(spark, tiny_tables, scratch_dir):
     assert batch_rows(query) == [spark.read.parquet(feed).count()]
     typed = spark.read.parquet(f"{scratch_dir}/typed")
     assert spark.read.parquet(f"{scratch_dir}/bad").count() == typed.where("quarantined").count() > 0
+
+
+def test_small_files_are_counted_together(spark, tiny_tables, scratch_dir, monkeypatch):
+    landed_in_parts(tiny_tables, "trip_records", f"{scratch_dir}/trip_records.parquet")
+    pq.write_table(pq.read_table(table_path(tiny_tables, "zone_lookup")), f"{scratch_dir}/zone_lookup.parquet")
+    batches, wait = [], st.run_until_caught_up
+    monkeypatch.setattr(st, "run_until_caught_up", lambda q: (wait(q), batches.extend(q.recentProgress)))
+    same_rows(jobs.streaming_zone_hour_counts(spark, scratch_dir), jobs.streaming_zone_hour_counts(spark, tiny_tables))
+    assert len([p for p in batches if p["numInputRows"]]) == 2
