@@ -143,3 +143,11 @@ def test_small_files_are_counted_together(spark, tiny_tables, scratch_dir, monke
     monkeypatch.setattr(st, "run_until_caught_up", lambda q: (wait(q), batches.extend(q.recentProgress)))
     same_rows(jobs.streaming_zone_hour_counts(spark, scratch_dir), jobs.streaming_zone_hour_counts(spark, tiny_tables))
     assert len([p for p in batches if p["numInputRows"]]) == 2
+
+
+def test_small_files_are_flagged_together(spark, tiny_tables, scratch_dir):
+    trips = landed_in_parts(tiny_tables, "trip_records", f"{scratch_dir}/trips")
+    rows = spark.read.parquet(trips)
+    lookup = scan_zone_lookup(spark, table_path(tiny_tables, "zone_lookup"))
+    query = st.start_trip_quality(spark, trips, lookup, f"{scratch_dir}/flags", f"{scratch_dir}/state", rows.schema)
+    assert batch_rows(query) == [rows.count()]
