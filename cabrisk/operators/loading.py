@@ -52,15 +52,15 @@ def rejection_cause() -> Column:
     return expr
 
 
-def load_rejects(clean: DataFrame, first: int = 5) -> DataFrame:
+def load_rejects(clean: DataFrame, first: int = 5, total: int | None = None) -> DataFrame:
     """The first ``first`` rejected rows by ``src_row``, each with its cause and the total rejected.
 
-    The total is a scalar subquery over the rejects; the sample is a top-k, so
-    neither brings more than ``first`` rows together.
+    The total is a scalar subquery over the rejects unless it is known already; the
+    sample is a top-k, so neither brings more than ``first`` rows together.
     """
     rejected = clean.where(~loadable()).select("src_row", rejection_cause().alias("cause"))
-    total = rejected.agg(F.count(F.lit(1))).scalar()
+    counted = rejected.agg(F.count(F.lit(1))).scalar() if total is None else F.lit(total)
     sample = rejected.orderBy("src_row").limit(first)
     return sample.select(
-        F.col("src_row").cast("bigint"), "cause", total.cast("bigint").alias("rejected_total")
+        F.col("src_row").cast("bigint"), "cause", counted.cast("bigint").alias("rejected_total")
     )

@@ -37,6 +37,8 @@ ISSUE_LABELS = (
     ("bad_duration", "trip_duration", "Invalid duration"),
 )
 
+MONEY_FIELDS = ("trip_distance", "fare_amount", "total_amount")
+
 STAGES = ("integration", "missing_values", "duplicates", "outliers", "normalization")
 
 # Raw column name behind each helper key column of the text export.
@@ -238,14 +240,20 @@ def approx_distinct_trip_keys(raw: DataFrame, key=config.TRIP_KEY, rsd: float =
     )
 
 
-def field_statistics(clean: DataFrame) -> DataFrame:
+def field_counts(clean: DataFrame) -> DataFrame:
+    """How often each value of distance, fare, total and passengers occurs."""
+    return value_counts(clean, (*MONEY_FIELDS, "passenger_count"))
+
+
+def field_statistics(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Min, max, mean and exact median of distance, fare and total; min, max, mean and mode of passengers.
 
-    All figures come from the counts of each field's distinct values.
+    All figures come from the counts of each field's distinct values, which can be
+    given if :func:`field_counts` has them stored.
     """
-    money = ("trip_distance", "fare_amount", "total_amount")
+    counts = field_counts(clean) if counts is None else counts
+    money = MONEY_FIELDS
     fields = (*money, "passenger_count")
-    counts = value_counts(clean, fields)
     of = lambda field, value: F.when(F.col("column_name") == field, value)
     figures = []
     for f in fields:
@@ -311,6 +319,19 @@ def rule_hits_by_pickup_zone(run: CleaningRun, locations: DataFrame) -> DataFram
     ).select(F.col("zone_id").cast("int"), "zone_name", "rule", "hits")
 
 
+def around_first_removals(run: CleaningRun, n: int) -> DataFrame:
+    """Complete rows up to a ``src_row`` by which deduplication has removed ``n`` different ones, or all it removes.
+
+    Row numbers are taken in ranges.  One that holds more complete rows than kept ones
+    has a removed row, so the first ``n`` of them are enough and no rows are compared.
+    """
+    numbers = F.shiftright("src_row", 13).alias("range")
+    rows = run.complete.select(numbers, F.lit(1).alias("rows")).union(run.flagged.select(numbers, F.lit(-1)))
+    with_removals = rows.groupBy("range").agg(F.sum("rows").alias("removed")).where("removed > 0")
+    last = with_removals.orderBy("range").limit(n).agg(F.max("range")).scalar()
+    return run.complete.where(F.shiftright("src_row", 13) <= last)
+
+
 def issue_samples(run: CleaningRun, n: int = 3) -> DataFrame:
     """The audit log's issue entries: missing key columns, first removed duplicates,
     and the first offenders of each outlier rule (the future rule has none)."""
@@ -329,7 +350,7 @@ def issue_samples(run: CleaningRun, n: int = 3) -> DataFrame:
         F.lit(None).cast("string").alias("value"),
     )
     # Removed are the rows after a trip's first one, and further copies of that one.
-    copies = run.complete.groupBy(*run.key, "src_row").agg(F.count(F.lit(1)).alias("_copies"))
+    copies = around_first_removals(run, n).groupBy(*run.key, "src_row").agg(F.count(F.lit(1)).alias("_copies"))
     first = F.min("src_row").over(Window.partitionBy(*run.key))
     removed = copies.withColumn("_first", first).where("src_row != _first or _copies > 1")
     dups = removed.select("src_row", F.col(run.key[0]).cast("string").alias("value")).orderBy("src_row").limit(n).select(

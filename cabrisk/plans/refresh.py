@@ -78,7 +78,7 @@ def nightly_refresh(
     trip = store.write(run_id, "trip", loading.load_trip_table(seen))
     rejected = loaded.get["rejected"]
     if rejected:
-        store.write(run_id, "_rejected_trips", loading.load_rejects(clean))
+        store.write(run_id, "_rejected_trips", loading.load_rejects(clean, total=rejected))
     sums = store.write(run_id, TRIP_SUMS, metrics.trip_sums(trip))
     _write_derived_tables(store, run_id, t, sums, refreshed_at)
 
@@ -86,7 +86,7 @@ def nightly_refresh(
     doc = quality.audit_document(
         quality.audit_counts(stored),
         quality.issue_samples(stored),
-        quality.field_statistics(clean),
+        quality.field_statistics(clean, store.write(run_id, "_field_counts", quality.field_counts(clean))),
         refreshed_at.isoformat(),
     )
     write_audit_json(doc, store.run_path(run_id, "_audit_document"))

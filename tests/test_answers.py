@@ -52,3 +52,18 @@ def test_each_issue_is_sampled_once(run):
         (3, "2025-01-02 09:00:00"),
     ]
     assert [(r.row_ref, r.value) for r in rows if r.stage == "outliers"] == [(4, "900.0")]
+
+
+def test_duplicates_are_sampled_from_the_first_rows(spark, tables):
+    """Made-up trips, one a second; five of them repeat the trip before them."""
+    again = F.col("id").isin(20_000, 40_000, 60_000, 80_000, 90_000)
+    second = F.col("id") - F.when(again, 1).otherwise(0)
+    start = F.timestamp_seconds(F.lit(1_700_000_000) + second).cast("timestamp_ntz")
+    trips = spark.range(100_000).select(
+        F.col("id").alias("src_row"), start.alias("tpep_pickup_datetime"), (start + F.expr("interval 10 minutes")).alias("tpep_dropoff_datetime"),
+        F.lit(1.0).alias("passenger_count"), F.lit(2.0).alias("trip_distance"), F.lit(1).alias("PULocationID"), F.lit(2).alias("DOLocationID"),
+        F.lit(9.0).alias("fare_amount"),
+    )
+    run = cleaning.clean(trips, scan_zone_lookup(spark, f"{tables}/zone_lookup.parquet"))
+    assert quality.around_first_removals(run, 3).agg(F.count("*"), F.max("src_row")).first() == (65_536, 65_535)
+    assert sorted(r.row_ref for r in quality.issue_samples(run).collect()) == [20_000, 40_000, 60_000]
