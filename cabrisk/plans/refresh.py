@@ -143,6 +143,7 @@ def apply_corrections(
 
     sent = t.corrections.select("src_row").distinct()
     gone = cleaning.drop_missing_critical(before.join(sent, "src_row", "left_semi"))
+    gone = store.write(run_id, "_replaced_trips", gone.select(*config.TRIP_KEY, *cleaning.IMPUTED))
     come = cleaning.drop_missing_critical(t.corrections)
     old_counts = store.read(VALUE_COUNTS, last)
     fewer = value_counts(gone, cleaning.IMPUTED).withColumn("n", -F.col("n"))
@@ -159,11 +160,17 @@ def apply_corrections(
             touched = touched.union(lacking.select(*config.TRIP_KEY))
     touched = store.write(run_id, "_touched_keys", touched.distinct())
 
-    def cleaned(deliveries: DataFrame, medians: DataFrame, name: str) -> DataFrame:
-        rows = deliveries.join(touched, list(config.TRIP_KEY), "left_semi")
+    def of_touched_trips(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, list(config.TRIP_KEY), "left_semi").select(rows.columns)
+
+    # The raw trips are matched with the touched keys once, for both states.
+    deliveries = store.write(run_id, "_touched_deliveries", of_touched_trips(t.raw_trips))
+
+    def cleaned(replacing: DataFrame, medians: DataFrame, name: str) -> DataFrame:
+        rows = of_touched_trips(replace_rows(deliveries, replacing))
         return store.write(run_id, name, cleaning.clean(rows, t.lookup, rules, medians=medians).clean)
 
-    old, new = cleaned(before, old_fill, "_trips_before"), cleaned(after, fill, "_trips_after")
+    old, new = cleaned(earlier, old_fill, "_trips_before"), cleaned(corrections, fill, "_trips_after")
     old_trips, new_trips = loading.load_trip_table(old), loading.load_trip_table(new)
     kept = store.read("trip", last).join(old_trips.select("trip_id"), "trip_id", "left_anti")
     store.write(run_id, "trip", kept.unionByName(new_trips))

@@ -74,3 +74,15 @@ def test_dashboard_answers_come_from_stored_tables(spark, tiny_tables, scratch_d
     columns = ["zone_id", "risk_score", "trip_count"]
     expected = queries.riskiest_zones_at_17(spark, tiny_tables).orderBy("rank").select(columns).collect()
     assert top.orderBy("rank").select(columns).collect() == expected
+
+
+def test_raw_trips_are_matched_with_corrections_once(spark, tiny_tables, scratch_dir):
+    """What is cleaned again comes from the stored deliveries of the touched trips."""
+    store = TableSet(spark, f"{scratch_dir}/tables")
+    nightly_refresh(spark, tiny_tables, store.root)
+    apply_corrections(spark, tiny_tables, store.root)
+    touched, raw = store.read("_touched_keys"), TripRiskTables(spark, tiny_tables).raw_trips
+    expected = raw.join(touched, touched.columns, "left_semi").select(raw.columns)
+    found = store.read("_touched_deliveries")
+    assert 0 < found.count() < raw.count()
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
