@@ -30,7 +30,7 @@ def test_like_numpy(spark, monkeypatch):
         own = got[got["component"] == c]
         assert len(own) == len(taken)
         assert np.allclose(own["explained"], values[-c] / values.sum())
-        expected = sorted((i, ((n * x - total) ** 2).sum(), (x - total / n) @ vectors[:, -c] / np.sqrt(values[-c])) for i, x in taken)
+        expected = sorted((i, int(((n * x - total) ** 2).sum()), (x - total / n) @ vectors[:, -c] / np.sqrt(values[-c])) for i, x in taken)
         if np.sign(own["whitened"].iloc[-1]) != np.sign(expected[-1][2]):
             own = own.assign(whitened=-own["whitened"])
         own = sorted(zip(own["id"], own["deviation"], own["whitened"]))
